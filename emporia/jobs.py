@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from emporia.plans import analytics as A
 from emporia.plans import gold as G
 from emporia.plans import warehouse as W
+from emporia.plans import profile as P
+from emporia.plans import quality as Q
+from emporia.plans import stages as S
 from emporia.plans.layers import Layers
+from emporia.sources import layers as LS
 from emporia.schemas import BATCH_COL
 
 
@@ -217,3 +221,149 @@ def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.seller_monthly_revenue(_tables(spark, raw_dir))
+
+
+# ---- quality ----------------------------------------------------------------
+
+
+
+def _checks(spark: SparkSession, raw_dir: str, run) -> DataFrame:
+    tables = _tables(spark, raw_dir)
+    return Q.report(spark, run(lambda name: tables[name]))
+
+
+def dq_row_counts(spark: SparkSession, raw_dir: str, floor: int = Q.DEFAULT_FLOOR) -> DataFrame:
+    return _checks(spark, raw_dir, lambda t: Q.row_count_results(t, floor))
+
+
+def dq_null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _checks(spark, raw_dir, Q.null_key_results)
+
+
+def dq_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _checks(spark, raw_dir, Q.orphan_results)
+
+
+def dq_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _checks(spark, raw_dir, Q.range_results)
+
+
+def dq_report(spark: SparkSession, raw_dir: str, floor: int = Q.DEFAULT_FLOOR, fail: bool = False) -> DataFrame:
+    """All seventeen checks; with ``fail`` raise ChecksFailed if any fails."""
+    tables = _tables(spark, raw_dir)
+    rows = Q.all_results(lambda name: tables[name], floor)
+    if fail:
+        Q.gate(rows)
+    return Q.report(spark, rows)
+
+
+# ---- profiling ----------------------------------------------------------------
+
+
+def current_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.current_order_status(_layers(spark, raw_dir).silver("order"))
+
+
+def batch_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporia.schemas import ENTITIES
+    from emporia.sources.raw import read_raw
+
+    frames = [P.batch_profile(read_raw(spark, raw_dir, e), spec.raw_table) for e, spec in ENTITIES.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def raw_schema_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporia.schemas import ENTITIES
+    from emporia.sources.raw import read_raw
+
+    frames = [P.schema_validation(read_raw(spark, raw_dir, e), e) for e in ENTITIES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def silver_cast_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.cast_reject_reports(spark, raw_dir)
+
+
+def lineage_stamp(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporia.sources.raw import read_raw
+
+    return P.lineage_stamp(read_raw(spark, raw_dir, "order"))
+
+
+# ---- layer storage --------------------------------------------------------------
+
+
+def partition_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write every payment batch, rerun the first date, empty-rerun the
+    second, and read the whole folder back."""
+    from emporia.sources.raw import read_raw_batches
+
+    root = LS.new_folder(spark, "partition-replace")
+    rows = read_raw_batches(spark, raw_dir, "order_payment")
+    LS.write_batches(rows, root)
+    d1, d2 = LS.dates_of(rows)[:2]
+    LS.write_batches(rows.where(F.col(BATCH_COL) == F.lit(d1)), root)
+    LS.write_partition(rows.limit(0), root, d2)
+    return LS.read_layer(spark, root)
+
+
+def partition_scan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write every payment batch, then read each date by its own path."""
+    from emporia.sources.raw import read_raw_batches
+
+    root = LS.new_folder(spark, "partition-scan")
+    rows = read_raw_batches(spark, raw_dir, "order_payment")
+    LS.write_batches(rows, root)
+    return LS.read_partitions(spark, root, LS.dates_of(rows))
+
+
+def snapshot_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snapshot dim_product of the first catalog batch, then replace it with
+    the latest one's."""
+    products = dim_product(spark, raw_dir)
+    dates = LS.dates_of(_layers(spark, raw_dir).raw("product"))
+    path = LS.new_folder(spark, "dim-product-snapshot")
+    for d in (dates[0], dates[-1]):
+        LS.replace_snapshot(products.where(F.col(BATCH_COL) == F.lit(d)).drop(BATCH_COL), path)
+    return spark.read.parquet(path)
+
+
+# ---- stages ------------------------------------------------------------------------
+
+
+def bronze_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.bronze_ingest(spark, raw_dir, LS.new_folder(spark, "bronze"))
+
+
+def silver_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = LS.new_folder(spark, "layers")
+    S.bronze_ingest(spark, raw_dir, f"{root}/bronze")
+    return S.silver_batch(spark, f"{root}/bronze", f"{root}/silver")
+
+
+def gold_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.gold_batch(_layers(spark, raw_dir), LS.new_folder(spark, "gold"))
+
+
+def warehouse_load(spark: SparkSession, raw_dir: str, date=None) -> DataFrame:
+    """Merge one batch (default the latest) onto the replay of earlier dates."""
+    layers = _layers(spark, raw_dir)
+    day = dt.date.fromisoformat(LS.validate_date(date)) if date else layers.batches.agg(F.max(BATCH_COL)).collect()[0][0]
+    return S.load_report(S.load_date(layers, day))
+
+
+def refresh_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.refresh_views(_tables(spark, raw_dir))
+
+
+def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAULT_FLOOR) -> DataFrame:
+    """The scheduled day (default the latest batch) end to end."""
+    layers = _layers(spark, raw_dir)
+    day = date or layers.batches.agg(F.max(BATCH_COL)).collect()[0][0].isoformat()
+    return S.daily_run(spark, raw_dir, LS.new_folder(spark, "daily"), day, floor)

@@ -528,7 +528,9 @@ def resolve_every_batch(gold: GoldBatches, wh: Warehouse) -> DataFrame:
     rows = gold.fact_order
     for id_col, table, key_name, required in FACT_LOOKUPS:
         k = wh.keys[table].select(
-            F.col("_id").alias(f"_{key_name}_id"), F.col(key_name).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f")
+            F.col("_id").alias(f"_{key_name}_id"),
+            F.col(keys_name(table)).alias(f"_{key_name}_k"),
+            F.col("_first").alias(f"_{key_name}_f"),
         )
         hyp = small_side(keys_at_batch(gold, table, wh.keys[table], wh.acceptance)).select(
             F.col("_id").alias(f"_{key_name}_hid"), F.col(B).alias(f"_{key_name}_hb"), F.col("_hkey").alias(f"_{key_name}_h")
