@@ -50,22 +50,52 @@ def monthly_revenue(t: Tables) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def monthly_revenue_approx(t: Tables, rsd: float = 0.005) -> DataFrame:
-    """monthly_revenue with HyperLogLog++ distinct counts (relative sd ``rsd``)."""
+def approx_distinct(keys: list[str], value: str, buckets_log2: int = 22) -> tuple:
+    """Linear-counting estimate of distinct ``value`` per ``keys``.
+
+    Values hash into 2**buckets_log2 buckets; with B occupied buckets out of
+    M the estimate is -M ln(1 - B/M). The shuffle carries at most M bucket
+    ids per group whatever the data volume (duplicates combine map-side),
+    and the relative error stays far below 1% while the distinct count is
+    under about 3*M. Returns (bucket column expression, estimate builder).
+    """
+    m = 1 << buckets_log2
+    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(m))
+
+    def estimate(occupied: F.Column) -> F.Column:
+        return F.when(occupied >= m, F.lit(float(m)) * F.log(F.lit(float(m)))).otherwise(
+            -F.lit(float(m)) * F.log1p(-occupied / F.lit(float(m)))
+        )
+
+    return bucket, estimate
+
+
+def monthly_revenue_approx(t: Tables, buckets_log2: int = 22) -> DataFrame:
+    """monthly_revenue with estimated distinct orders and accounts.
+
+    Exact sums come from one aggregation; each distinct count is estimated
+    from the occupied hash buckets of its month (see :func:`approx_distinct`),
+    so no per-order state is shuffled.
+    """
     fact = t["fact_order"].where(F.col("order_status") == "delivered")
     joined = _with_time(fact, t["dim_time"])
-    agg = joined.groupBy("year", "month", "month_name").agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers"),
-        F.sum(_revenue()).alias("_sum"),
-        F.count(_revenue()).alias("_n"),
-    )
-    return agg.select(
-        "year",
-        "month",
-        "month_name",
-        "approx_orders",
-        "approx_customers",
+    month = ["year", "month", "month_name"]
+    sums = joined.groupBy(*month).agg(F.sum(_revenue()).alias("_sum"), F.count(_revenue()).alias("_n"))
+    out = sums
+    for value, name in [("order_id", "approx_orders"), ("customer_key", "approx_customers")]:
+        bucket, estimate = approx_distinct(month, value, buckets_log2)
+        occupied = (
+            joined.where(F.col(value).isNotNull())
+            .select(*month, bucket.alias("_b"))
+            .distinct()
+            .groupBy(*month)
+            .agg(F.count("*").alias("_occ"))
+        )
+        out = out.join(occupied.select(*month, estimate(F.col("_occ")).alias(name)), month, "left")
+    return out.select(
+        *month,
+        F.coalesce("approx_orders", F.lit(0.0)).alias("approx_orders"),
+        F.coalesce("approx_customers", F.lit(0.0)).alias("approx_customers"),
         round_money(F.col("_sum")).alias("gross_revenue"),
         exact_mean(F.col("_sum"), F.col("_n"), 2, 2).alias("avg_order_value"),
     ).orderBy("year", "month")

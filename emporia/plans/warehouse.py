@@ -422,7 +422,7 @@ def build_warehouse(gold: GoldBatches) -> Warehouse:
     for table in DIM_ORDER:
         key_name = keys_name(table)
         if key_name:
-            keys[table] = materialize(assign_keys(presence(gold, table), accepted, key_name))
+            keys[table] = assign_keys(presence(gold, table), accepted, key_name)
         tables[table] = merged_dimension(gold, table, accepted, keys.get(table))
     deduped = dedupe(resolve_accepted(gold, accepted, keys))
     merged = merged_fact(deduped)
