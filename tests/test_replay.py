@@ -10,7 +10,7 @@ from emporia.plans.warehouse import fact_with_ids
 from emporia.schemas import ENTITIES
 from emporia.session import materialize
 
-FIRST_DATES = 9
+FIRST_DATES = 7
 
 
 def _write_subset(spark, src, dst):
