@@ -367,3 +367,15 @@ def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAU
     layers = _layers(spark, raw_dir)
     day = date or layers.batches.agg(F.max(BATCH_COL)).collect()[0][0].isoformat()
     return S.daily_run(spark, raw_dir, LS.new_folder(spark, "daily"), day, floor)
+
+
+def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every batch date with whether the replay kept it and how many rule
+    violations its merge had (0 for kept batches)."""
+    layers = _layers(spark, raw_dir)
+    acc = layers.warehouse.acceptance
+    _, violations = W.acceptance(layers.gold.cleaned())
+    per_batch = violations.groupBy(BATCH_COL).agg(F.sum("violations").alias("violations"))
+    return acc.join(per_batch, BATCH_COL, "left").select(
+        BATCH_COL, "accepted", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
