@@ -74,3 +74,28 @@ def test_replay_matches_sequential_loads(spark, sf_small, scratch):
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert fact_with_ids(wh).count() == got.count()
+
+
+def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch, monkeypatch):
+    from emporia.operators import ranking
+    from emporia.plans.stages import load_date, warehouse_tables
+    from emporia.plans.warehouse import build_warehouse
+
+    dates, _, _ = _write_subset(spark, sf_small, scratch)
+    layers = Layers(spark, scratch)
+    small = layers.warehouse
+    # Force the range-partitioned, checkpointed rank used on large inputs.
+    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
+    big = build_warehouse(layers.gold)
+    for table in ["dim_location", "dim_customer", "dim_seller", "dim_product", "fact_order"]:
+        cols = [c for c in small.tables[table].columns if c != "created_at"]
+        a, b = small.tables[table].select(*cols), big.tables[table].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+    # Loading the last date onto the replay of the earlier ones gives the replay.
+    result = load_date(layers, dates[-1])
+    full = warehouse_tables(small)
+    for table, df in result.tables.items():
+        cols = [c for c in df.columns if c != "created_at"]
+        a, b = df.select(*cols), full[table].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
