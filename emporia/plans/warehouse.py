@@ -361,8 +361,10 @@ def resolve_accepted(gold: GoldBatches, accepted: DataFrame, keys: dict[str, Dat
     seller drops the row; an unknown zip gives a NULL location key.
     """
     rows = gold.fact_order.join(accepted, B, "left_semi")
+    sized = {table: small_side(keys[table]) for table in {t for _, t, _, _ in FACT_LOOKUPS}}
     for id_col, table, key_name, required in FACT_LOOKUPS:
-        k = keys[table].select(F.col("_id").alias(f"_{key_name}_id"), F.col(keys_name(table)).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f"))
+        # Small key tables are broadcast, so the fact is not reshuffled per lookup.
+        k = sized[table].select(F.col("_id").alias(f"_{key_name}_id"), F.col(keys_name(table)).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f"))
         rows = rows.join(k, rows[id_col] == k[f"_{key_name}_id"], "inner" if required else "left")
         known = F.col(f"_{key_name}_f") <= F.col(B)
         if required:
