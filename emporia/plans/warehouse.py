@@ -243,17 +243,34 @@ def _first_accepted(pres: DataFrame, accepted: DataFrame) -> DataFrame:
 # Acceptance
 
 
-def _fact_violations_given(cands: DataFrame, gold: GoldBatches, accepted: DataFrame) -> DataFrame:
-    """Fact rule violations per batch and item when ``accepted`` holds the
-    accepted batches; only candidate items are evaluated."""
-    rows = cands
-    flags = []
+def _candidate_presence(cands: DataFrame, gold: GoldBatches, prior: Warehouse | None) -> dict[str, tuple]:
+    """Per required id column: (presence of candidate ids in the new batches,
+    candidate ids already in the prior warehouse with their first batch)."""
+    out = {}
     for id_col, table, _, required in FACT_LOOKUPS:
         if not required:
             continue
-        pres = presence(gold, table).join(rows.select(F.col(id_col).alias("_id")).distinct(), "_id", "left_semi")
+        ids = cands.select(F.col(id_col).alias("_id")).distinct()
+        pres = materialize(presence(gold, table).join(ids, "_id", "left_semi"))
+        known = prior.keys[table].select("_id", "_first").join(ids, "_id", "left_semi") if prior else None
+        out[id_col] = (pres, known)
+    return out
+
+
+def _fact_violations_given(
+    cands: DataFrame, pres_by_id: dict[str, tuple], accepted: DataFrame, prior_items: DataFrame | None
+) -> DataFrame:
+    """Fact rule violations per batch when ``accepted`` holds the accepted
+    batches; only candidate items are evaluated. Ids and items of a prior
+    warehouse count as loaded before every new batch."""
+    rows = cands
+    flags = []
+    for id_col, (pres, prior_known) in pres_by_id.items():
         flag = f"_known_{id_col}"
-        rows = _resolve_known(rows, id_col, pres, _first_accepted(pres, accepted), flag)
+        first = _first_accepted(pres, accepted)
+        if prior_known is not None:
+            first = first.unionByName(prior_known).groupBy("_id").agg(F.min("_first").alias("_first"))
+        rows = _resolve_known(rows, id_col, pres, first, flag)
         flags.append(F.col(flag))
     ok = flags[0]
     for f_ in flags[1:]:
@@ -262,10 +279,12 @@ def _fact_violations_given(cands: DataFrame, gold: GoldBatches, accepted: DataFr
     kept = keep_first(resolved, [B, "order_id", "order_item_id"], DEDUPE_ORDER)
     # An item's payment type is frozen by its first accepted batch.
     acc = accepted.select(B, F.lit(True).alias("_acc"))
+    firsts = kept.join(F.broadcast(acc), B, "inner").select("order_id", "order_item_id", F.col(B).alias("_item_first"))
+    if prior_items is not None:
+        firsts = firsts.unionByName(prior_items)
     first_ok = (
-        kept.join(F.broadcast(acc), B, "inner")
-        .groupBy("order_id", "order_item_id")
-        .agg(F.min(B).alias("_item_first"))
+        firsts.groupBy("order_id", "order_item_id")
+        .agg(F.min("_item_first").alias("_item_first"))
         .select(F.col("order_id").alias("_oid"), F.col("order_item_id").alias("_iid"), "_item_first")
     )
     kept = _item_match(kept, first_ok, "left").drop("_oid", "_iid")
@@ -298,15 +317,24 @@ def fact_candidates(gold: GoldBatches) -> DataFrame:
 MAX_ROUNDS = 64
 
 
-def acceptance(gold: GoldBatches) -> tuple[DataFrame, DataFrame]:
+def acceptance(gold: GoldBatches, prior: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted flag per batch and the rule violations of every batch.
 
-    Returns ``(acceptance, violations)``. Only batch dates (bounded by the
-    calendar, not by data volume) are brought to the driver between rounds.
+    ``prior`` is the warehouse the batches merge onto (all its batches are
+    older). Returns ``(acceptance, violations)``. Only batch dates (bounded
+    by the calendar, not by data volume) are brought to the driver between
+    rounds.
     """
     spark = gold.fact_order.sparkSession
     dim_bad = materialize(dimension_violations(gold))
     cands = materialize(fact_candidates(gold))
+    pres_by_id = _candidate_presence(cands, gold, prior)
+    prior_items = None
+    if prior is not None:
+        items = cands.select(F.col("order_id").alias("_oid"), F.col("order_item_id").alias("_iid")).distinct()
+        prior_items = _item_match(
+            prior.tables["fact_order"].select("order_id", "order_item_id", F.col("_first").alias("_item_first")), items, "left_semi"
+        )
     dim_rejected = {r[0] for r in dim_bad.select(B).distinct().collect()}
     all_dates = sorted(r[0] for r in gold.batches.collect())
     base = [d for d in all_dates if d not in dim_rejected]
@@ -314,7 +342,7 @@ def acceptance(gold: GoldBatches) -> tuple[DataFrame, DataFrame]:
     fact_bad = None
     for _ in range(MAX_ROUNDS):
         accepted = spark.createDataFrame([(d,) for d in sorted(accepted_set)], f"{B} date")
-        fact_bad = materialize(_fact_violations_given(cands, gold, accepted))
+        fact_bad = materialize(_fact_violations_given(cands, pres_by_id, accepted, prior_items))
         fact_rejected = {r[0] for r in fact_bad.select(B).distinct().collect()}
         new_set = {d for d in base if d not in fact_rejected}
         if new_set == accepted_set:
@@ -330,27 +358,46 @@ def acceptance(gold: GoldBatches) -> tuple[DataFrame, DataFrame]:
 # Merged tables
 
 
-def assign_keys(pres: DataFrame, accepted: DataFrame, key_name: str) -> DataFrame:
+def assign_keys(pres: DataFrame, accepted: DataFrame, key_name: str, prior_keys: DataFrame | None = None) -> DataFrame:
     """Surrogate keys: rank of (first accepted batch, natural key).
 
-    Output: ``_id``, ``key_name``, ``_first``. Keys run 1..n without gaps.
+    Output: ``_id``, ``key_name``, ``_first``. Keys run 1..n without gaps;
+    with ``prior_keys`` existing keys stay and new ids follow the largest.
     """
     first = _first_accepted(pres, accepted)
-    return global_rank(first, ["_first", "_id"], rank_col=key_name)
+    if prior_keys is None:
+        return global_rank(first, ["_first", "_id"], rank_col=key_name)
+    new = first.join(prior_keys.select("_id"), "_id", "left_anti")
+    top = prior_keys.agg(F.max(key_name)).collect()[0][0] or 0
+    ranked = global_rank(new, ["_first", "_id"], rank_col="_r")
+    ranked = ranked.select("_id", (F.col("_r") + F.lit(top)).alias(key_name), "_first")
+    return prior_keys.select("_id", key_name, "_first").unionByName(ranked)
+
 
+OLDEST = "0001-01-01"  # older than any batch date
 
-def merged_dimension(gold: GoldBatches, table: str, accepted: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """Type-1 merge of all accepted batches: latest accepted values per key."""
+
+def merged_dimension(
+    gold: GoldBatches, table: str, accepted: DataFrame, keys: DataFrame | None, prior_table: DataFrame | None = None
+) -> DataFrame:
+    """Type-1 merge of all accepted batches: latest accepted values per key.
+
+    Rows of a prior warehouse take part as older than every new batch, so
+    they survive where no new batch holds their key and keep created_at.
+    """
     key, values, key_name = DIM_VALUES[table]
-    rows = gold.dims[table].join(accepted, B, "left_semi")
+    rows = gold.dims[table].join(accepted, B, "left_semi").select(key, *values, B, F.current_timestamp().alias("created_at"))
+    if prior_table is not None:
+        rows = rows.unionByName(prior_table.select(key, *values, F.lit(OLDEST).cast("date").alias(B), "created_at"))
     latest = rows.groupBy(key).agg(
         F.max_by(F.struct(*values), F.col(B)).alias("_v"),
+        F.min_by(F.col("created_at"), F.col(B)).alias("created_at"),
     )
-    out = latest.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    out = latest.select(key, *[F.col(f"_v.{v}").alias(v) for v in values], "created_at")
     if key_name:
         k = keys.select(F.col("_id").alias(key), key_name)
-        out = out.join(k, key, "inner").select(key_name, key, *values)
-    return out.withColumn("created_at", F.current_timestamp())
+        out = out.join(k, key, "inner").select(key_name, key, *values, "created_at")
+    return out
 
 
 def resolve_accepted(gold: GoldBatches, accepted: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
@@ -401,11 +448,13 @@ def merged_fact(deduped: DataFrame) -> DataFrame:
         F.min(B).alias("_first"),
         F.min_by(frozen, F.col(B)).alias("_f"),
         F.max_by(latest, F.col(B)).alias("_l"),
+        F.min_by(F.col("created_at"), F.col(B)).alias("created_at"),
     )
     return agg.select(
         "order_id",
         "order_item_id",
         "_first",
+        "created_at",
         *[F.col(f"_f.{c}").alias(c) for c in FACT_FROZEN + FROZEN_NATURAL],
         *[F.col(f"_l.{c}").alias(c) for c in FACT_UPDATABLE + UPDATABLE_NATURAL],
     )
@@ -414,23 +463,48 @@ def merged_fact(deduped: DataFrame) -> DataFrame:
 FACT_TABLE_COLUMNS = ["order_item_sk"] + RESOLVED_COLUMNS + ["created_at"]
 
 
-def build_warehouse(gold: GoldBatches) -> Warehouse:
-    """Replay every batch in ascending date order, set-wise."""
+def build_warehouse(gold: GoldBatches, prior: Warehouse | None = None) -> Warehouse:
+    """Replay every batch in ascending date order, set-wise.
+
+    With ``prior`` (a warehouse built from older batches) the batches are
+    merged onto it: the result equals replaying the older and the new
+    batches together, without recomputing the older ones.
+    """
     gold = gold.cleaned()
-    acc, _ = acceptance(gold)
+    acc, _ = acceptance(gold, prior)
     accepted = F.broadcast(acc.where("accepted").select(B))
     keys: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
     for table in DIM_ORDER:
         key_name = keys_name(table)
+        prior_keys = prior.keys.get(table) if prior else None
         if key_name:
-            keys[table] = assign_keys(presence(gold, table), accepted, key_name)
-        tables[table] = merged_dimension(gold, table, accepted, keys.get(table))
+            keys[table] = materialize(assign_keys(presence(gold, table), accepted, key_name, prior_keys))
+        tables[table] = merged_dimension(gold, table, accepted, keys.get(table), prior.tables[table] if prior else None)
     deduped = dedupe(resolve_accepted(gold, accepted, keys))
+    if prior is not None:
+        old = prior.tables["fact_order"].select(
+            "order_id", "order_item_id", *FACT_FROZEN, *FROZEN_NATURAL, *FACT_UPDATABLE, *UPDATABLE_NATURAL,
+            F.col("_first").alias(B), "created_at",
+        )
+        deduped = deduped.withColumn("created_at", F.current_timestamp()).unionByName(old, allowMissingColumns=True)
+    else:
+        deduped = deduped.withColumn("created_at", F.current_timestamp())
     merged = merged_fact(deduped)
-    fact = materialize(global_rank(merged, ["_first", "order_id", "order_item_id"], rank_col="order_item_sk"))
-    tables["fact_order"] = fact.withColumn("created_at", F.current_timestamp())
-    return Warehouse(tables=tables, acceptance=acc, keys=keys, resolved=fact)
+    if prior is None:
+        fact = global_rank(merged, ["_first", "order_id", "order_item_id"], rank_col="order_item_sk")
+    else:
+        prior_fact = prior.tables["fact_order"]
+        sk = prior_fact.select("order_id", "order_item_id", "order_item_sk")
+        with_sk = merged.join(sk, ["order_id", "order_item_id"], "left")
+        top = prior_fact.agg(F.max("order_item_sk")).collect()[0][0] or 0
+        new = global_rank(with_sk.where(F.col("order_item_sk").isNull()).drop("order_item_sk"), ["_first", "order_id", "order_item_id"], rank_col="_r")
+        new = new.withColumn("order_item_sk", F.col("_r") + F.lit(top)).drop("_r")
+        fact = with_sk.where(F.col("order_item_sk").isNotNull()).unionByName(new)
+    tables["fact_order"] = materialize(fact)
+    if prior is not None:
+        acc = prior.acceptance.unionByName(acc)
+    return Warehouse(tables=tables, acceptance=acc, keys=keys, resolved=tables["fact_order"])
 
 
 def fact_with_keys(wh: Warehouse) -> DataFrame:

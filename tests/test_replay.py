@@ -99,3 +99,30 @@ def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch, monkey
         cols = [c for c in df.columns if c != "created_at"]
         a, b = df.select(*cols), full[table].select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_merging_onto_prior_warehouse_equals_full_replay(spark, sf_small, scratch):
+    from emporia.plans.stages import gold_before
+    from emporia.plans.warehouse import GoldBatches, build_warehouse
+
+    dates, bad_item_day, bad_state_day = _write_subset(spark, sf_small, scratch)
+    layers = Layers(spark, scratch)
+    gold = layers.gold
+    full = layers.warehouse
+    split = sorted({bad_item_day, bad_state_day})[1]
+    older = build_warehouse(gold_before(gold, split))
+    keep = F.col("batch_ingest_date") >= F.lit(split)
+    newer = GoldBatches(
+        dims={k: v.where(keep) for k, v in gold.dims.items()},
+        fact_order=gold.fact_order.where(keep),
+        batches=gold.batches.where(keep),
+    )
+    merged = build_warehouse(newer, prior=older)
+    assert {r[0]: r[1] for r in merged.acceptance.collect()} == {r[0]: r[1] for r in full.acceptance.collect()}
+    for table in ["dim_location", "dim_customer", "dim_seller", "dim_product", "dim_time", "fact_order"]:
+        cols = [c for c in full.tables[table].columns if c != "created_at"]
+        a, b = full.tables[table].select(*cols), merged.tables[table].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    for table, k in full.keys.items():
+        a, b = k.select("_id", "_first", *[c for c in k.columns if c.endswith("_key")]), merged.keys[table].select(*k.columns).select("_id", "_first", *[c for c in k.columns if c.endswith("_key")])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
