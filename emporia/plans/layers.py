@@ -24,9 +24,13 @@ _CACHE: dict[tuple[str, str], Layers] = {}
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, reader=None):
+        """``reader(entity)``, if given, supplies an entity's raw rows with
+        ``batch_ingest_date`` (for example a bronze layer) instead of the
+        folder's Parquet tables."""
         self.spark = spark
         self.raw_dir = raw_dir
+        self.reader = reader
 
     @classmethod
     def of(cls, spark: SparkSession, raw_dir: str) -> Layers:
@@ -38,6 +42,8 @@ class Layers:
         return _CACHE[key]
 
     def raw(self, entity: str) -> DataFrame:
+        if self.reader is not None:
+            return self.reader(entity)
         return read_raw_batches(self.spark, self.raw_dir, entity)
 
     def silver(self, entity: str) -> DataFrame:
