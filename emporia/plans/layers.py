@@ -98,8 +98,9 @@ class Layers:
     @cached_property
     def warehouse(self) -> Warehouse:
         wh = build_warehouse(self.gold)
-        tables = {name: materialize(df) for name, df in wh.tables.items()}
-        return Warehouse(tables=tables, acceptance=materialize(wh.acceptance), keys=wh.keys, resolved=wh.resolved)
+        # The fact and the keys are already checkpointed by the build.
+        tables = {name: (df if name == "fact_order" else materialize(df)) for name, df in wh.tables.items()}
+        return Warehouse(tables=tables, acceptance=wh.acceptance, keys=wh.keys, resolved=wh.resolved)
 
     def warehouse_table(self, name: str) -> DataFrame:
         df = self.warehouse.tables[name]

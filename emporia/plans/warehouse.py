@@ -251,7 +251,7 @@ def _candidate_presence(cands: DataFrame, gold: GoldBatches, prior: Warehouse |
         if not required:
             continue
         ids = cands.select(F.col(id_col).alias("_id")).distinct()
-        pres = materialize(presence(gold, table).join(ids, "_id", "left_semi"))
+        pres = presence(gold, table).join(ids, "_id", "left_semi")
         known = prior.keys[table].select("_id", "_first").join(ids, "_id", "left_semi") if prior else None
         out[id_col] = (pres, known)
     return out
