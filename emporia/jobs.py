@@ -379,3 +379,8 @@ def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return acc.join(per_batch, BATCH_COL, "left").select(
         BATCH_COL, "accepted", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
     )
+
+
+def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, deliveries, mean delivery days and late deliveries per purchase month."""
+    return A.delivery_performance(current_order_status(spark, raw_dir))

@@ -291,3 +291,34 @@ VIEWS = {
     "product_performance": product_performance,
     "customer_rfm": lambda t: customer_rfm(rfm_base(t)),
 }
+
+
+def delivery_performance(current_status: DataFrame) -> DataFrame:
+    """Per purchase month, from each order's latest state: orders, delivered
+    orders, exact mean days from purchase to customer delivery (calendar
+    days, rounded half away from zero to 2 places) and deliveries later than
+    the estimated date.
+
+    The latest state is used because the warehouse fact keeps the delivery
+    date of an item's first load.
+    """
+    o = current_status.where(F.col("order_purchase_timestamp").isNotNull())
+    purchase = F.to_date("order_purchase_timestamp")
+    delivered = F.to_date("order_delivered_customer_date")
+    days = F.datediff(delivered, purchase)
+    late = delivered > F.to_date("order_estimated_delivery_date")
+    agg = o.groupBy(F.year(purchase).alias("year"), F.month(purchase).alias("month")).agg(
+        F.count("*").alias("orders"),
+        F.count(delivered).alias("delivered_orders"),
+        F.sum(days).alias("_s"),
+        F.count(days).alias("_n"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_deliveries"),
+    )
+    return agg.select(
+        "year",
+        "month",
+        "orders",
+        "delivered_orders",
+        exact_mean(F.col("_s"), F.col("_n"), 0, 2).alias("avg_delivery_days"),
+        "late_deliveries",
+    ).orderBy("year", "month")
