@@ -242,48 +242,101 @@ def refresh_views(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
 # ---- daily run ------------------------------------------------------------------
 
 
-def publish(tables: dict[str, DataFrame], warehouse_root: str, version: str) -> str:
-    """Write all tables under a new version folder, then repoint the
-    ``_current`` marker; readers never see a half-written warehouse."""
-    spark = tables["fact_order"].sparkSession
-    folder = os.path.join(warehouse_root, version)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, name))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+def _bronze_reader(spark: SparkSession, bronze_root: str, day: dt.date):
+    """Raw rows of one batch date read back from the bronze layer."""
+
+    def read(entity: str) -> DataFrame:
+        try:
+            df = read_layer(spark, os.path.join(bronze_root, entity))
+        except AnalysisException:
+            cols = ", ".join(f"`{c}` string" for c in ENTITIES[entity].raw_columns)
+            return spark.createDataFrame([], f"{cols}, {B} date")
+        return df.where(F.col(B) == F.lit(day)).drop("processed_at")
+
+    return read
+
+
+def published_dates(spark: SparkSession, warehouse_root: str) -> list[dt.date]:
+    """Batch dates with a completely written warehouse version (one folder
+    per published date, so the listing is bounded by the calendar)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(warehouse_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_done")):
+            out.append(dt.date.fromisoformat(name.removeprefix("batch=")))
+    return sorted(out)
+
+
+def publish_state(wh, warehouse_root: str, day: str) -> str:
+    """Write the merged warehouse as version ``batch=<day>``, mark it done,
+    then repoint ``_current``; readers never see a half-written version."""
+    from emporia.streaming.warehouse import save_state
+
+    spark = wh.tables["fact_order"].sparkSession
+    folder = os.path.join(warehouse_root, f"batch={day}")
+    save_state(wh, folder)
+    spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(folder, "_done"))
+    spark.createDataFrame([(f"batch={day}",)], "value string").coalesce(1).write.mode("overwrite").text(
         os.path.join(warehouse_root, "_current")
     )
     return folder
 
 
 def read_published(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
+    """The current published warehouse tables, fact with surrogate keys."""
+    from emporia.streaming.warehouse import load_state
+
     version = spark.read.text(os.path.join(warehouse_root, "_current")).collect()[0][0]
-    folder = os.path.join(warehouse_root, version)
-    return {name: spark.read.parquet(os.path.join(folder, name)) for name in WAREHOUSE_TABLES}
+    return warehouse_tables(load_state(spark, os.path.join(warehouse_root, version)))
+
+
+def prior_state(spark: SparkSession, raw_dir: str, warehouse_root: str, day: dt.date):
+    """The warehouse a day merges onto: the latest version published before
+    the day, or, when none exists yet, the replay of all earlier raw dates."""
+    from emporia.streaming.warehouse import load_state
+
+    earlier = [d for d in published_dates(spark, warehouse_root) if d < day]
+    if earlier:
+        return load_state(spark, os.path.join(warehouse_root, f"batch={earlier[-1].isoformat()}"))
+    return build_warehouse(gold_before(Layers.of(spark, raw_dir).gold, day))
 
 
 def daily_run(
     spark: SparkSession, raw_dir: str, root: str, date: str | dt.date, floor: int = Q.DEFAULT_FLOOR
 ) -> DataFrame:
-    """One scheduled day: bronze, silver and gold of ``date``, the warehouse
-    merge onto all earlier dates, all checks, then publish and refresh views
-    only if the load is accepted and every check passes.
-
-    Returns the 17 check rows with ``published``. Safe to rerun: every write
-    replaces the outputs of ``date`` only.
+    """One scheduled day: bronze, silver and gold of ``date``, the merge onto
+    the warehouse published before it, all checks, then publish and refresh
+    views only if the batch is accepted and every check passes.
+
+    Only the day's raw rows are read (from bronze); earlier days come from
+    the published warehouse. Returns the 17 check rows with ``published``.
+    Safe to rerun, also after a stop: every write replaces the outputs of
+    ``date`` only, and the merge always starts from the version before it.
     """
     day = validate_date(date)
-    bronze_ingest(spark, raw_dir, os.path.join(root, "bronze"), dates=[day])
-    silver_batch(spark, os.path.join(root, "bronze"), os.path.join(root, "silver"), dates=[day])
-    layers = Layers.of(spark, raw_dir)
-    for name, df in gold_of(layers.gold, dt.date.fromisoformat(day)).items():
-        replace_snapshot(df, os.path.join(root, "gold", name))
-    result = load_date(layers, dt.date.fromisoformat(day))
-    tables = {k: materialize(v) for k, v in result.tables.items()}
+    d = dt.date.fromisoformat(day)
+    bronze_root = os.path.join(root, "bronze")
+    bronze_ingest(spark, raw_dir, bronze_root, dates=[day])
+    silver_batch(spark, bronze_root, os.path.join(root, "silver"), dates=[day])
+    today = Layers(spark, root, reader=_bronze_reader(spark, bronze_root, d))
+    gold = today.gold
+    for name, df in {**gold.dims, "fact_order": gold.fact_order}.items():
+        replace_snapshot(df.drop(B), os.path.join(root, "gold", name))
+    warehouse_root = os.path.join(root, "warehouse")
+    merged = build_warehouse(gold, prior_state(spark, raw_dir, warehouse_root, d))
+    verdict = merged.acceptance.where(F.col(B) == F.lit(d)).select("accepted").collect()
+    accepted = all(r[0] for r in verdict)
+    tables = {k: materialize(v) for k, v in warehouse_tables(merged).items()}
     checks = Q.all_results(lambda name: tables[name], floor)
-    published = result.accepted and all(r[2] for r in checks)
+    published = accepted and all(r[2] for r in checks)
     if published:
-        publish(tables, os.path.join(root, "warehouse"), f"batch={day}")
-        refresh_views(read_published(spark, os.path.join(root, "warehouse")))
+        publish_state(merged, warehouse_root, day)
+        refresh_views(read_published(spark, warehouse_root))
     rows = [(*r, published) for r in checks]
     return spark.createDataFrame(rows, "check_name string, observed bigint, passed boolean, published boolean")
 

@@ -126,3 +126,23 @@ def test_merging_onto_prior_warehouse_equals_full_replay(spark, sf_small, scratc
     for table, k in full.keys.items():
         a, b = k.select("_id", "_first", *[c for c in k.columns if c.endswith("_key")]), merged.keys[table].select(*k.columns).select("_id", "_first", *[c for c in k.columns if c.endswith("_key")])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_daily_runs_build_on_the_published_warehouse(spark, sf_small, scratch):
+    from emporia.plans.stages import daily_run, published_dates, read_published, warehouse_tables
+
+    dates, _, _ = _write_subset(spark, sf_small, os.path.join(scratch, "raw"))
+    raw = os.path.join(scratch, "raw")
+    root = os.path.join(scratch, "run")
+    first = daily_run(spark, raw, root, dates[-2], floor=0).collect()
+    second = daily_run(spark, raw, root, dates[-1], floor=0).collect()
+    again = daily_run(spark, raw, root, dates[-1], floor=0).collect()
+    assert [tuple(r) for r in second] == [tuple(r) for r in again]
+    assert first[0].published and second[0].published, [tuple(r) for r in first + second if not r.passed]
+    assert published_dates(spark, os.path.join(root, "warehouse"))[-2:] == dates[-2:]
+    full = warehouse_tables(Layers(spark, raw).warehouse)
+    got = read_published(spark, os.path.join(root, "warehouse"))
+    for table in full:
+        cols = [c for c in full[table].columns if c != "created_at"]
+        a, b = full[table].select(*cols), got[table].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
