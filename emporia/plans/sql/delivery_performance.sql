@@ -18,6 +18,6 @@ m AS (
     count(*) FILTER (WHERE CAST(d AS DATE) > CAST(e AS DATE)) AS late_deliveries
   FROM cur GROUP BY ALL)
 SELECT year, month, orders, delivered_orders,
-  CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) AS DECIMAL(38,2)) / 100 END AS avg_delivery_days,
+  CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) AS DECIMAL(18,0)) / 100 AS DECIMAL(38,2)) END AS avg_delivery_days,
   late_deliveries
 FROM m

@@ -5,6 +5,6 @@ WITH r AS (
   FROM shop_order_review),
 a AS (SELECT ingestion_date, order_id, sum(score) AS s, count(score) AS n FROM r GROUP BY ALL)
 SELECT order_id,
-  CASE WHEN n > 0 THEN CAST(sign(s) * ((20 * abs(s) + n) // (2 * n)) AS DECIMAL(11,1)) / 10 END AS review_score,
+  CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((20 * abs(s) + n) // (2 * n)) AS DECIMAL(18,0)) / 10 AS DECIMAL(11,1)) END AS review_score,
   ingestion_date AS batch_ingest_date
 FROM a
