@@ -479,7 +479,7 @@ def build_warehouse(gold: GoldBatches, prior: Warehouse | None = None) -> Wareho
         key_name = keys_name(table)
         prior_keys = prior.keys.get(table) if prior else None
         if key_name:
-            keys[table] = materialize(assign_keys(presence(gold, table), accepted, key_name, prior_keys))
+            keys[table] = assign_keys(presence(gold, table), accepted, key_name, prior_keys)
         tables[table] = merged_dimension(gold, table, accepted, keys.get(table), prior.tables[table] if prior else None)
     deduped = dedupe(resolve_accepted(gold, accepted, keys))
     if prior is not None:
