@@ -55,43 +55,53 @@ silver_category_translation = _silver_job("category_translation")
 
 
 def dim_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One location per batch and zip: smallest (city, state) and mean coordinates."""
     return _layers(spark, raw_dir).dim_location()
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One account per batch and customer_id with its person id and zip."""
     return _layers(spark, raw_dir).dim_customer()
 
 
 def dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One seller per batch with its smallest zip."""
     return _layers(spark, raw_dir).dim_seller()
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One product per batch with its English category or 'unknown'."""
     return _layers(spark, raw_dir).dim_product()
 
 
 def dim_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sparse calendar per batch: purchase, approval and delivery dates."""
     return _layers(spark, raw_dir).dim_time()
 
 
 def date_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """yyyyMMdd keys of every order row's purchase, approval and delivery."""
     return G.date_keys(_layers(spark, raw_dir).silver("order"))
 
 
 def payment_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per batch and order: main payment type, installments and total paid."""
     return G.payment_rollup(_layers(spark, raw_dir).silver("order_payment"))
 
 
 def review_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per batch and order: mean review score to one decimal."""
     return G.review_rollup(_layers(spark, raw_dir).silver("order_review"))
 
 
 def order_header(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order rows with date keys and the zip of each same-batch customer row."""
     layers = _layers(spark, raw_dir)
     return G.order_header(layers.silver("order"), layers.silver("customer"))
 
 
 def fact_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gold order-item fact of every batch."""
     return _layers(spark, raw_dir).fact_order()
 
 
@@ -121,30 +131,37 @@ def warehouse_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every surrogate key with its natural key and the batch that created it."""
     return W.key_table(_warehouse(spark, raw_dir))
 
 
 def upsert_dim_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse locations after merging every accepted batch."""
     return _tables(spark, raw_dir)["dim_location"]
 
 
 def upsert_dim_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse calendar after merging every accepted batch."""
     return _tables(spark, raw_dir)["dim_time"]
 
 
 def upsert_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse products after merging every accepted batch."""
     return _tables(spark, raw_dir)["dim_product"].drop("created_at")
 
 
 def upsert_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse accounts after merging every accepted batch."""
     return _tables(spark, raw_dir)["dim_customer"]
 
 
 def upsert_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse sellers after merging every accepted batch."""
     return _tables(spark, raw_dir)["dim_seller"]
 
 
 def upsert_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse order-item fact with surrogate keys."""
     return _tables(spark, raw_dir)["fact_order"]
 
 
@@ -173,38 +190,47 @@ def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered revenue, orders and accounts per purchase month."""
     return A.monthly_revenue(_tables(spark, raw_dir))
 
 
 def monthly_revenue_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """monthly_revenue with estimated distinct counts."""
     return A.monthly_revenue_approx(_tables(spark, raw_dir))
 
 
 def sales_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, orders and accounts per customer location."""
     return A.sales_by_region(_tables(spark, raw_dir))
 
 
 def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, revenue, mean review and accounts per seller and location."""
     return A.seller_performance(_tables(spark, raw_dir))
 
 
 def product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items, revenue, mean review and mean price per English category."""
     return A.product_performance(_tables(spark, raw_dir))
 
 
 def rfm_base(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per person: last purchase date, distinct orders, total spend."""
     return A.rfm_base(_tables(spark, raw_dir))
 
 
 def customer_rfm(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per person: recency, frequency and monetary quintiles and segment."""
     return A.customer_rfm(A.rfm_base(_tables(spark, raw_dir)), as_of)
 
 
 def rfm_segment_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Persons, orders and spend per RFM segment."""
     return A.rfm_segment_counts(customer_rfm(spark, raw_dir))
 
 
 def rfm_approx_quintiles(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Approximate quintile cut points of recency, frequency and spend."""
     base = A.rfm_base(_tables(spark, raw_dir))
     as_of = as_of or dt.date.today()
     base = base.withColumn("recency_days", F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_order_date")))
@@ -212,14 +238,17 @@ def rfm_approx_quintiles(spark: SparkSession, raw_dir: str, as_of: dt.date | str
 
 
 def monthly_payments_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Money paid per purchase month and payment type, each order once."""
     return A.monthly_payments_by_type(_tables(spark, raw_dir))
 
 
 def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered revenue per purchase month and English category."""
     return A.category_monthly_revenue(_tables(spark, raw_dir))
 
 
 def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, orders, items and accounts per seller and purchase month."""
     return A.seller_monthly_revenue(_tables(spark, raw_dir))
 
 
@@ -227,25 +256,29 @@ def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
-def _checks(spark: SparkSession, raw_dir: str, run) -> DataFrame:
+def _check_report(spark: SparkSession, raw_dir: str, run) -> DataFrame:
     tables = _tables(spark, raw_dir)
     return Q.report(spark, run(lambda name: tables[name]))
 
 
 def dq_row_counts(spark: SparkSession, raw_dir: str, floor: int = Q.DEFAULT_FLOOR) -> DataFrame:
-    return _checks(spark, raw_dir, lambda t: Q.row_count_results(t, floor))
+    """Row-count checks of the warehouse tables and the fact volume floor."""
+    return _check_report(spark, raw_dir, lambda t: Q.row_count_results(t, floor))
 
 
 def dq_null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _checks(spark, raw_dir, Q.null_key_results)
+    """Fact rows missing a customer, product, seller or order-date key."""
+    return _check_report(spark, raw_dir, Q.null_key_results)
 
 
 def dq_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _checks(spark, raw_dir, Q.orphan_results)
+    """Fact location and order-date keys without a dimension row."""
+    return _check_report(spark, raw_dir, Q.orphan_results)
 
 
 def dq_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _checks(spark, raw_dir, Q.range_results)
+    """Negative prices or freight and review scores outside 1 to 5."""
+    return _check_report(spark, raw_dir, Q.range_results)
 
 
 def dq_report(spark: SparkSession, raw_dir: str, floor: int = Q.DEFAULT_FLOOR, fail: bool = False) -> DataFrame:
@@ -261,10 +294,12 @@ def dq_report(spark: SparkSession, raw_dir: str, floor: int = Q.DEFAULT_FLOOR, f
 
 
 def current_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest known state of every order, with its first and last batch and sends."""
     return P.current_order_status(_layers(spark, raw_dir).silver("order"))
 
 
 def batch_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, distinct rows, repeats and ids per raw table and batch."""
     from emporia.schemas import ENTITIES
     from emporia.sources.raw import read_raw
 
@@ -276,6 +311,7 @@ def batch_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def raw_schema_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing and extra columns of every raw table and batch."""
     from emporia.schemas import ENTITIES
     from emporia.sources.raw import read_raw
 
@@ -287,10 +323,12 @@ def raw_schema_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_cast_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw values that silver typing turned into NULL, per table, column and batch."""
     return S.cast_reject_reports(spark, raw_dir)
 
 
 def lineage_stamp(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw order rows stamped with their batch date and the load time."""
     from emporia.sources.raw import read_raw
 
     return P.lineage_stamp(read_raw(spark, raw_dir, "order"))
@@ -338,16 +376,19 @@ def snapshot_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Copy every raw batch into a fresh bronze layer; rows written per entity and date."""
     return S.bronze_ingest(spark, raw_dir, LS.new_folder(spark, "bronze"))
 
 
 def silver_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bronze then silver for every batch; rows written and cast failures per entity and date."""
     root = LS.new_folder(spark, "layers")
     S.bronze_ingest(spark, raw_dir, f"{root}/bronze")
     return S.silver_batch(spark, f"{root}/bronze", f"{root}/silver")
 
 
 def gold_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gold tables of every batch; rows per table and date."""
     return S.gold_batch(_layers(spark, raw_dir), LS.new_folder(spark, "gold"))
 
 
@@ -359,6 +400,7 @@ def warehouse_load(spark: SparkSession, raw_dir: str, date=None) -> DataFrame:
 
 
 def refresh_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register the five analytics views over the warehouse; rows per view."""
     return S.refresh_views(_tables(spark, raw_dir))
 
 
@@ -370,8 +412,7 @@ def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAU
 
 
 def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every batch date with whether the replay kept it and how many rule
-    violations its merge had (0 for kept batches)."""
+    """Every batch date with whether the replay kept it and its rule violations."""
     layers = _layers(spark, raw_dir)
     acc = layers.warehouse.acceptance
     _, violations = W.acceptance(layers.gold.cleaned())
