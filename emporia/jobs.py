@@ -425,3 +425,8 @@ def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, deliveries, mean delivery days and late deliveries per purchase month."""
     return A.delivery_performance(current_order_status(spark, raw_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Persons per first-purchase month and how many order again in each later month."""
+    return A.customer_cohort_retention(_tables(spark, raw_dir))

@@ -322,3 +322,27 @@ def delivery_performance(current_status: DataFrame) -> DataFrame:
         exact_mean(F.col("_s"), F.col("_n"), 0, 2).alias("avg_delivery_days"),
         "late_deliveries",
     ).orderBy("year", "month")
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Persons by month of first purchase (cohort) and, for each later
+    month, how many of them ordered in it (months_after 0 is the cohort
+    itself). All statuses count; NULL person ids form one person, as in
+    rfm_base. Activity is reduced to distinct (person, month) pairs before
+    any per-person step, so a person with many orders costs one row a month.
+    """
+    fact = t["fact_order"].select("customer_key", "order_date_key")
+    cust = t["dim_customer"].select("customer_key", "customer_unique_id")
+    joined = _with_time(fact.join(cust, "customer_key", "inner"), t["dim_time"])
+    active = joined.select("customer_unique_id", (F.col("year") * 12 + F.col("month") - 1).alias("_m")).distinct()
+    first = active.groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
+    cohorts = active.join(first, active["customer_unique_id"].eqNullSafe(first["customer_unique_id"])).select(
+        F.col("_c"), (F.col("_m") - F.col("_c")).alias("months_after")
+    )
+    counted = cohorts.groupBy("_c", "months_after").agg(F.count("*").alias("persons"))
+    return counted.select(
+        F.floor(F.col("_c") / 12).cast("int").alias("cohort_year"),
+        (F.col("_c") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_after").cast("int").alias("months_after"),
+        "persons",
+    ).orderBy("cohort_year", "cohort_month", "months_after")
