@@ -42,12 +42,16 @@ def write_batches(df: DataFrame, root: str, empty_dates=()) -> None:
     Each date in ``empty_dates`` that has no rows is replaced by an empty,
     readable partition.
     """
-    (
-        df.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(BATCH_COL)
-        .parquet(root)
-    )
+    # Rebalance on the batch column: writers run in parallel, and adaptive
+    # execution splits a very large date and packs small ones, so files stay
+    # of a reasonable size. A layer that does not exist yet has no other
+    # dates to keep, so it is written directly, without staging each
+    # partition for replacement.
+    writer = df.hint("rebalance", BATCH_COL).write.partitionBy(BATCH_COL)
+    if _exists(df.sparkSession, root):
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(root)
+    else:
+        writer.mode("errorifexists").parquet(root)
     if empty_dates:
         present = {r[0] for r in df.select(BATCH_COL).distinct().collect()}
         for d in empty_dates:
@@ -55,6 +59,12 @@ def write_batches(df: DataFrame, root: str, empty_dates=()) -> None:
                 write_partition(df.limit(0), root, d)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partition(df: DataFrame, root: str, date: str | dt.date) -> None:
     """Replace one date's partition with ``df`` (its batch column dropped)."""
     body = df.drop(BATCH_COL) if BATCH_COL in df.columns else df
