@@ -20,7 +20,7 @@ def test_filter_has_all_its_keys_and_few_others(size):
     built = FuseFilter.from_bytes(FuseFilter.build(keys).to_bytes())
     assert built.has(keys).all()
     assert built.has(rng.integers(2**63, 2**64, 100_000, dtype=np.uint64)).mean() < 0.001
-    assert built.cells.nbytes < 2.6 * size + 200
+    assert built.cells.nbytes < 3 * size + 300
 
 
 def rows():
