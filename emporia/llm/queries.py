@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, exact_dedup, sharding
+from emporia.llm import decontaminate, exact_dedup, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,9 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document among 64 equal ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
     return sharding.place(docs, [f"shard-{i:03d}" for i in range(64)], spread="n_bytes")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those in windows of 20 words that occur earlier, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

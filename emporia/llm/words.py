@@ -114,16 +114,17 @@ def find_words(texts: pa.Array, word: np.ndarray, fold: bool) -> Words:
     return Words(data, starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
+def run_hashes(hashes: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
+    """A hash for the runs of ``length`` consecutive values that begin at these places."""
+    powers, inverses = _powers(max(SEGMENT, 1 << len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[length:][at] - sums[: len(sums) - length][at]) * inverses[: len(sums) - length][at])
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` consecutive values."""
-    n = len(hashes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for i in range(length):
-        out *= np.uint64(_BASE)
-        out += hashes[i : i + n]
-    return mix(out)
+    return run_hashes(hashes, slice(None), length) if len(hashes) >= length else hashes[:0]
 
 
 def windows_inside(first: np.ndarray, length: int) -> np.ndarray:
