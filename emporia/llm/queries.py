@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, exact_dedup, sharding, substring_dedup
+from emporia.llm import decontaminate, exact_dedup, jaccard_join, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those in windows of 20 words that occur earlier, and a digest of the rest."""
     found = substring_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its set of five-word runs and the smallest id of its group of near copies."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
