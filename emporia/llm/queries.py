@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, exact_dedup, jaccard_join, sharding, substring_dedup
+from emporia.llm import decontaminate, exact_dedup, jaccard_join, personal_data, quality, sharding, substring_dedup
+
+#: Of the ratings 0 (junk), 1 (abusive words) and 2 (good).
+N_GRADES = 3
+#: Documents stay if they are good with at least this probability.
+GOOD = 0.85
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +57,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its set of five-word runs and the smallest id of its group of near copies."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of its email and IP addresses, card and phone numbers, and where all personal data lie."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s.kind.isin("email", "ip", "card", "phone"))
+    listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, _digest(listed(base)).alias("base_sha256"), F.concat_ws(",", listed(F.col("spans"))).alias("spans"))
+
+
+def document_grades(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """``docs`` (default: all documents) with their expected grade, the probability of the best one, and whether they stay."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    model = quality.fit_grades(documents, labels.select("doc_id", rating.alias("grade")), N_GRADES)
+    return quality.grade(documents if docs is None else docs, model).withColumn("kept", F.col("tail_probability") >= GOOD)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its expected grade, the probability that it is good, and whether it stays."""
+    return document_grades(spark, folder).select("doc_id", "expected_grade", "tail_probability", "kept")

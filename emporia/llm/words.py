@@ -82,8 +82,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the words, by running sums over segments that begin at a word."""
+def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of these ranges of bytes (in order), by running sums over segments of the data."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -111,7 +111,7 @@ def find_words(texts: pa.Array, word: np.ndarray, fold: bool) -> Words:
         before[offsets[:-1][offsets[:-1] < len(data)]] = False
         after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Words(data, starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hash_bytes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def run_hashes(hashes: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
