@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, exact_dedup, jaccard_join, personal_data, quality, sharding, substring_dedup
+from emporia.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, personal_data, quality, segmentation, sharding, substring_dedup
 
 #: Of the ratings 0 (junk), 1 (abusive words) and 2 (good).
 N_GRADES = 3
@@ -79,3 +79,22 @@ def document_grades(spark: SparkSession, folder: str, docs: DataFrame | None = N
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its expected grade, the probability that it is good, and whether it stays."""
     return document_grades(spark, folder).select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: the size, number of lines and digest of its visible text."""
+    found = page_text.extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", F.length("text").alias("n_chars"), F.size(F.split("text", "\n")).alias("n_lines"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of lines, and which of them have an earlier near copy."""
+    return line_dedup.find_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_lines", "repeated_lines")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """Two distinct subword segmentations of every document (default: all), their scores, and a digest of the text they decode to."""
+    docs, model = _table(spark, folder, "documents") if docs is None else docs, segmentation.read_model()
+    found = segmentation.encode(docs.select("doc_id", "text"), 2, model).drop("text").select("doc_id", F.posexplode("segmentations").alias("place", "own"))
+    found = segmentation.decode(found.select("doc_id", "place", "own.*"), "ids", model)
+    return found.select("doc_id", "place", "ids", "log_probability", "inclusion", F.sha2("decoded", 256).alias("text_sha256"))
