@@ -33,7 +33,7 @@ BUCKET_WORDS = 500_000
 #: Runs of words with a larger share of all words rank last; there are at most 2 / FREQUENT of them.
 FREQUENT = 2e-5
 
-PACKER = pa.Codec("zstd", compression_level=4)
+PACKER = pa.Codec("zstd", compression_level=9)
 
 _FIRST_ID = -(2**63)
 
