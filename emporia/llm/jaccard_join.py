@@ -84,9 +84,9 @@ def _set_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
-def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classes(batches: Iterator[pa.RecordBatch], frequencies: Frequencies) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", BLOCK_BYTES):
-        keys, first = shingle_sets(batch.column("text"))
+        keys, first = shingle_sets(batch.column("text"), frequencies)
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tie"), pa.array(np.diff(first)), pa.array(_set_keys(keys, first))], ["id", "tie", "n", "set"])
 
 
@@ -98,10 +98,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_prefixes(batches: Iterator[pa.RecordBatch], frequencies: Frequencies, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", BLOCK_BYTES):
-        plain, first = shingle_sets(batch.column("text"))
-        sets = _set_keys(plain, first)
         keys, first = shingle_sets(batch.column("text"), frequencies)
-        sizes = np.diff(first)
+        sets, sizes = _set_keys(keys, first), np.diff(first)
         once = np.unique(sets, return_index=True)[1]
         once = once[sizes[once] > 0]
         prefix = sizes[once] + percent * sizes[once] // -100 + 1
@@ -158,9 +156,16 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of these pairs of sets, by the whole texts of one document each."""
+    pairs = materialize(pairs)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    first = members.join(needed, "set").groupBy("set").agg(F.min(F.struct("id", "tie")).alias("first"))
+    texts = docs.join(first.hint("shuffle_hash"), docs.id.eqNullSafe(F.col("first.id")) & (docs.tie == F.col("first.tie")))
+    texts = texts.select("set", "text").dropDuplicates(["set"])
     own = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-    return materialize(own.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"))
+    own = own.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    return materialize(own.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"))
 
 
 def _near_sizes(a: Column, b: Column, percent: int) -> Column:
@@ -180,23 +185,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     """
     own = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     kind = own.schema["id"].dataType.simpleString()
-    members = materialize(own.mapInArrow(_classes, f"id {kind}, tie long, n long, set long"))
     spark = docs.sparkSession
 
     repeated = own.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     repeated = repeated.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
     frequencies = spark.sparkContext.broadcast(Frequencies(np.array([r.shingle for r in reversed(repeated)], np.int64).view(np.uint64)))
+    members = materialize(own.mapInArrow(lambda batches: _classes(batches, frequencies.value), f"id {kind}, tie long, n long, set long"))
     buckets = (members.agg(F.sum("n")).first()[0] or 0) // BUCKET_SHINGLES + 1
     listed = own.select("text").mapInArrow(lambda batches: _list_prefixes(batches, frequencies.value, percent, buckets), "bucket int, n int, packed binary")
     listed = materialize(listed.groupBy("bucket").applyInArrow(_shared, "shingle long, set long, n int, place int"))
 
-    first = members.join(listed.select("set").distinct(), "set").groupBy("set").agg(F.min(F.struct("id", "tie")).alias("first"))
-    texts = own.join(first.hint("shuffle_hash"), own.id.eqNullSafe(F.col("first.id")) & (own.tie == F.col("first.tie")))
-    texts = materialize(texts.select("set", "text").dropDuplicates(["set"]))
-
     pivots = listed.groupBy("shingle").agg(F.min(F.struct("set", "n")).alias("pivot"))
     pairs = listed.join(pivots, "shingle").where((F.col("set") != F.col("pivot.set")) & _near_sizes(F.col("n"), F.col("pivot.n"), percent))
-    links = _compare(pairs.select(F.col("pivot.set").alias("a"), F.col("set").alias("b")).distinct(), texts, percent)
+    links = _compare(pairs.select(F.col("pivot.set").alias("a"), F.col("set").alias("b")).distinct(), own, members, percent)
     groups = connected_components(links)
 
     placed = listed.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -206,7 +207,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
     able = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component")) & _near_sizes(F.col("a.n"), F.col("b.n"), percent) & able)
-    links = links.unionByName(_compare(pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), texts, percent))
+    links = links.unionByName(_compare(pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), own, members, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "set")
     least = members.where("n > 0").groupBy("set").agg(F.min("id").alias("id")).join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
