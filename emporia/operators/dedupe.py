@@ -40,19 +40,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return picked.select(*keys, *[F.col(f"_pick._row.`{c}`").alias(c) for c in rest]).select(*df.columns)
 
 
-def most_frequent(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    """Per ``keys``, the non-NULL ``value`` with the most rows.
-
-    Ties go to the smallest value by code point. Groups with no non-NULL
-    value are absent; left-join the result to keep them. Both steps are
-    aggregations with map-side combining.
-    """
-    out = out or value
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_cnt"))
-    best = counted.groupBy(*keys).agg(F.min(F.struct((-F.col("_cnt")).alias("_neg"), F.col(value).alias("_v"))).alias("_b"))
-    return best.select(*keys, F.col("_b._v").alias(out))
-
-
 def first_by(value: Column, order: Sequence[str | Column], name: str) -> Column:
     """Aggregate: ``value`` of the row that sorts first by ``order`` (NULLs last)."""
     return F.min(F.struct(*_order_fields(order, "_o"), value.alias("_v")))["_v"].alias(name)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from emporia.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
-# Inputs up to this many rows are ranked in one task.
-SMALL_ROWS = 100_000
 
 
 def sort_columns(order: Sequence[str | Column], descending: Sequence[str] = ()) -> list[Column]:
@@ -48,10 +46,6 @@ def global_rank(
     """
     spark = df.sparkSession
     cols = sort_columns(order, descending)
-    if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        # Checked small input: one sorted task is cheaper than a range
-        # shuffle plus checkpoint, and its order is exact.
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*cols)).cast("bigint"))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pinned = materialize(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
     tagged = pinned.withColumn("_mid", F.monotonically_increasing_id())

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from emporia.functions.numeric import exact_mean, round_money
 from emporia.operators.dedupe import first_by
-from emporia.operators.joins import small_side
 from emporia.operators.ranking import global_rank, ntile_of_rank
 
 Tables = dict[str, DataFrame]
@@ -25,7 +24,7 @@ def _revenue() -> F.Column:
 
 
 def _with_time(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    t = small_side(dim_time.select("date_key", "full_date", "year", "month", "month_name"))
+    t = dim_time.select("date_key", "full_date", "year", "month", "month_name")
     return fact.join(t, fact["order_date_key"] == t["date_key"], "inner")
 
 
@@ -50,48 +49,25 @@ def monthly_revenue(t: Tables) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def approx_distinct(keys: list[str], value: str, buckets_log2: int = 22) -> tuple:
-    """Linear-counting estimate of distinct ``value`` per ``keys``.
+#: Registers of a distinct-count sketch, as a power of two; its standard error is about 0.4%.
+SKETCH_LOG2 = 16
 
-    Values hash into 2**buckets_log2 buckets; with B occupied buckets out of
-    M the estimate is -M ln(1 - B/M). The shuffle carries at most M bucket
-    ids per group whatever the data volume (duplicates combine map-side),
-    and the relative error stays far below 1% while the distinct count is
-    under about 3*M. Returns (bucket column expression, estimate builder).
-    """
-    m = 1 << buckets_log2
-    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(m))
-
-    def estimate(occupied: F.Column) -> F.Column:
-        return F.when(occupied >= m, F.lit(float(m)) * F.log(F.lit(float(m)))).otherwise(
-            -F.lit(float(m)) * F.log1p(-occupied / F.lit(float(m)))
-        )
 
-    return bucket, estimate
-
-
-def monthly_revenue_approx(t: Tables, buckets_log2: int = 22) -> DataFrame:
+def monthly_revenue_approx(t: Tables) -> DataFrame:
     """monthly_revenue with estimated distinct orders and accounts.
 
-    Exact sums come from one aggregation; each distinct count is estimated
-    from the occupied hash buckets of its month (see :func:`approx_distinct`),
-    so no per-order state is shuffled.
+    Each task sends one HyperLogLog sketch per month, of a fixed size whatever
+    the number of orders; the exact sums come from the same aggregation.
     """
     fact = t["fact_order"].where(F.col("order_status") == "delivered")
-    joined = _with_time(fact, t["dim_time"])
     month = ["year", "month", "month_name"]
-    sums = joined.groupBy(*month).agg(F.sum(_revenue()).alias("_sum"), F.count(_revenue()).alias("_n"))
-    out = sums
-    for value, name in [("order_id", "approx_orders"), ("customer_key", "approx_customers")]:
-        bucket, estimate = approx_distinct(month, value, buckets_log2)
-        occupied = (
-            joined.where(F.col(value).isNotNull())
-            .select(*month, bucket.alias("_b"))
-            .distinct()
-            .groupBy(*month)
-            .agg(F.count("*").alias("_occ"))
-        )
-        out = out.join(occupied.select(*month, estimate(F.col("_occ")).alias(name)), month, "left")
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LOG2)).cast("double")
+    out = _with_time(fact, t["dim_time"]).groupBy(*month).agg(
+        distinct("order_id").alias("approx_orders"),
+        distinct("customer_key").alias("approx_customers"),
+        F.sum(_revenue()).alias("_sum"),
+        F.count(_revenue()).alias("_n"),
+    )
     return out.select(
         *month,
         F.coalesce("approx_orders", F.lit(0.0)).alias("approx_orders"),
@@ -103,7 +79,7 @@ def monthly_revenue_approx(t: Tables, buckets_log2: int = 22) -> DataFrame:
 
 def sales_by_region(t: Tables) -> DataFrame:
     """Revenue, orders and accounts per customer location (state, city, coordinates)."""
-    loc = small_side(t["dim_location"].select("location_key", "state", "city", "avg_lat", "avg_lng"))
+    loc = t["dim_location"].select("location_key", "state", "city", "avg_lat", "avg_lng")
     fact = t["fact_order"]
     joined = fact.join(loc, fact["customer_location_key"] == loc["location_key"], "inner")
     agg = joined.groupBy("state", "city", "avg_lat", "avg_lng").agg(
@@ -117,8 +93,8 @@ def sales_by_region(t: Tables) -> DataFrame:
 def seller_performance(t: Tables) -> DataFrame:
     """Per seller and seller location: orders, price revenue, mean review, accounts."""
     fact = t["fact_order"]
-    sel = small_side(t["dim_seller"].select("seller_key", "seller_id"))
-    loc = small_side(t["dim_location"].select("location_key", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")))
+    sel = t["dim_seller"].select("seller_key", "seller_id")
+    loc = t["dim_location"].select("location_key", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"))
     joined = fact.join(sel, "seller_key", "inner").join(loc, fact["seller_location_key"] == loc["location_key"], "inner")
     agg = joined.groupBy("seller_id", "seller_city", "seller_state").agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -141,7 +117,7 @@ def seller_performance(t: Tables) -> DataFrame:
 def product_performance(t: Tables) -> DataFrame:
     """Per English category: items, price revenue, mean review, mean price."""
     fact = t["fact_order"]
-    prod = small_side(t["dim_product"].select("product_key", "product_category_name_english"))
+    prod = t["dim_product"].select("product_key", "product_category_name_english")
     joined = fact.join(prod, "product_key", "inner")
     agg = joined.groupBy("product_category_name_english").agg(
         F.count("order_item_sk").alias("total_items_sold"),
@@ -262,7 +238,7 @@ def monthly_payments_by_type(t: Tables) -> DataFrame:
 def category_monthly_revenue(t: Tables) -> DataFrame:
     """Delivered revenue per purchase month and English category."""
     fact = t["fact_order"].where(F.col("order_status") == "delivered")
-    prod = small_side(t["dim_product"].select("product_key", F.col("product_category_name_english").alias("category")))
+    prod = t["dim_product"].select("product_key", F.col("product_category_name_english").alias("category"))
     joined = _with_time(fact, t["dim_time"]).join(prod, "product_key", "inner")
     return joined.groupBy("year", "month", "category").agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -274,7 +250,7 @@ def category_monthly_revenue(t: Tables) -> DataFrame:
 def seller_monthly_revenue(t: Tables) -> DataFrame:
     """Price revenue, orders, items and accounts per seller and purchase month."""
     fact = t["fact_order"]
-    sel = small_side(t["dim_seller"].select("seller_key", "seller_id"))
+    sel = t["dim_seller"].select("seller_key", "seller_id")
     joined = _with_time(fact.join(sel, "seller_key", "inner"), t["dim_time"])
     return joined.groupBy("seller_id", "year", "month").agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -284,15 +260,6 @@ def seller_monthly_revenue(t: Tables) -> DataFrame:
     )
 
 
-VIEWS = {
-    "monthly_revenue": monthly_revenue,
-    "sales_by_region": sales_by_region,
-    "seller_performance": seller_performance,
-    "product_performance": product_performance,
-    "customer_rfm": lambda t: customer_rfm(rfm_base(t)),
-}
-
-
 def delivery_performance(current_status: DataFrame) -> DataFrame:
     """Per purchase month, from each order's latest state: orders, delivered
     orders, exact mean days from purchase to customer delivery (calendar

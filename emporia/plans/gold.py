@@ -14,7 +14,6 @@ from emporia.functions.calendar import calendar_columns, date_key
 from emporia.functions.numeric import exact_mean
 from emporia.functions.parse import to_integer
 from emporia.operators.dedupe import first_by, keep_first
-from emporia.operators.joins import small_side
 from emporia.schemas import BATCH_COL
 
 B = BATCH_COL
@@ -63,7 +62,7 @@ def dim_product(silver_product: DataFrame, silver_category_translation: DataFram
     p = silver_product.where(F.col("product_id").isNotNull()).select(
         "product_id", "product_category_name", *PRODUCT_MEASURES, B
     )
-    t = small_side(silver_category_translation.select(B, "product_category_name", "product_category_name_english"))
+    t = silver_category_translation.select(B, "product_category_name", "product_category_name_english")
     paired = p.join(t, [B, "product_category_name"], "left")
     order = ["product_category_name", "product_category_name_english", *PRODUCT_MEASURES]
     first = paired.groupBy(B, "product_id").agg(first_by(F.struct(*order), order, "_p"))

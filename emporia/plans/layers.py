@@ -101,15 +101,3 @@ class Layers:
         # The fact and the keys are already checkpointed by the build.
         tables = {name: (df if name == "fact_order" else materialize(df)) for name, df in wh.tables.items()}
         return Warehouse(tables=tables, acceptance=wh.acceptance, keys=wh.keys, resolved=wh.resolved)
-
-    def warehouse_table(self, name: str) -> DataFrame:
-        df = self.warehouse.tables[name]
-        if name == "fact_order":
-            from emporia.plans.warehouse import fact_with_keys
-
-            return fact_with_keys(self.warehouse)
-        return df
-
-
-def accepted_only(df: DataFrame, acceptance: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(acceptance.where("accepted").select(BATCH_COL)), BATCH_COL, "left_semi")

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators.joins import small_side
 
 DEFAULT_FLOOR = 90_000
 REPORT_SCHEMA = "check_name string, observed bigint, passed boolean"
@@ -89,7 +88,7 @@ def orphan_results(table: Tables) -> list[tuple]:
 
         def run(fk=fk, dim=dim, key=key):
             fact = table("fact_order").select(fk).where(F.col(fk).isNotNull())
-            ref = small_side(table(dim).select(F.col(key).alias("_ref")))
+            ref = table(dim).select(F.col(key).alias("_ref"))
             return {"n": fact.join(ref, fact[fk] == ref["_ref"], "left_anti").count()}
 
         n = _safe(run).get("n")

@@ -127,7 +127,8 @@ def silver_batch(
         failures = None
         if rejects is not None:
             rejects = materialize(rejects)
-            write_batches(rejects, os.path.join(silver_root, "_rejects", entity))
+            folder = os.path.join(silver_root, "_rejects", entity)
+            write_batches(rejects, folder, _dates_in_both(bronze, spark, folder))
             failures = rejects.groupBy(B).agg(F.count("*").alias("cast_failures"))
         counts = typed.groupBy(B).agg(F.count("*").alias("rows_written"))
         if failures is not None:
@@ -142,6 +143,15 @@ def silver_batch(
     return _union(results, "entity string, batch_ingest_date date, rows_written bigint, cast_failures bigint", spark)
 
 
+def _dates_in_both(bronze: DataFrame, spark: SparkSession, folder: str) -> list[str]:
+    """Batches of ``bronze`` that the layer in ``folder`` has already; without new rows they must become empty."""
+    try:
+        before = read_layer(spark, folder)
+    except AnalysisException:
+        return []
+    return [r[0].isoformat() for r in bronze.select(B).intersect(before.select(B)).collect()]
+
+
 # ---- gold --------------------------------------------------------------------
 
 

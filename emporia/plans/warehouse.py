@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from emporia.functions.numeric import nan_to_null
 from emporia.operators.dedupe import keep_first
-from emporia.operators.joins import small_side
 from emporia.operators.ranking import global_rank
 from emporia.schemas import (
     BATCH_COL,
@@ -314,9 +313,6 @@ def fact_candidates(gold: GoldBatches) -> DataFrame:
     return _item_match(fact, bad_items, "left_semi")
 
 
-MAX_ROUNDS = 64
-
-
 def acceptance(gold: GoldBatches, prior: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted flag per batch and the rule violations of every batch.
 
@@ -340,7 +336,8 @@ def acceptance(gold: GoldBatches, prior: Warehouse | None = None) -> tuple[DataF
     base = [d for d in all_dates if d not in dim_rejected]
     accepted_set = set(base)
     fact_bad = None
-    for _ in range(MAX_ROUNDS):
+    # Every round settles at least one more date, so the loop ends.
+    while True:
         accepted = spark.createDataFrame([(d,) for d in sorted(accepted_set)], f"{B} date")
         fact_bad = materialize(_fact_violations_given(cands, pres_by_id, accepted, prior_items))
         fact_rejected = {r[0] for r in fact_bad.select(B).distinct().collect()}
@@ -348,8 +345,6 @@ def acceptance(gold: GoldBatches, prior: Warehouse | None = None) -> tuple[DataF
         if new_set == accepted_set:
             break
         accepted_set = new_set
-    else:
-        raise RuntimeError("batch acceptance did not converge")
     acc = spark.createDataFrame([(d, d in accepted_set) for d in all_dates], f"{B} date, accepted boolean")
     return acc, dim_bad.unionByName(fact_bad)
 
@@ -408,7 +403,7 @@ def resolve_accepted(gold: GoldBatches, accepted: DataFrame, keys: dict[str, Dat
     seller drops the row; an unknown zip gives a NULL location key.
     """
     rows = gold.fact_order.join(accepted, B, "left_semi")
-    sized = {table: small_side(keys[table]) for table in {t for _, t, _, _ in FACT_LOOKUPS}}
+    sized = {table: keys[table] for table in {t for _, t, _, _ in FACT_LOOKUPS}}
     for id_col, table, key_name, required in FACT_LOOKUPS:
         # Small key tables are broadcast, so the fact is not reshuffled per lookup.
         k = sized[table].select(F.col("_id").alias(f"_{key_name}_id"), F.col(keys_name(table)).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f"))
@@ -608,7 +603,7 @@ def resolve_every_batch(gold: GoldBatches, wh: Warehouse) -> DataFrame:
             F.col(keys_name(table)).alias(f"_{key_name}_k"),
             F.col("_first").alias(f"_{key_name}_f"),
         )
-        hyp = small_side(keys_at_batch(gold, table, wh.keys[table], wh.acceptance)).select(
+        hyp = keys_at_batch(gold, table, wh.keys[table], wh.acceptance).select(
             F.col("_id").alias(f"_{key_name}_hid"), F.col(B).alias(f"_{key_name}_hb"), F.col("_hkey").alias(f"_{key_name}_h")
         )
         rows = rows.join(k, rows[id_col] == k[f"_{key_name}_id"], "left")

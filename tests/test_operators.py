@@ -3,8 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from emporia.operators import ranking
-from emporia.operators.dedupe import keep_first, most_frequent
+from emporia.operators.dedupe import keep_first
 from emporia.operators.merge import upsert
 from emporia.operators.ranking import global_rank, ntile_of_rank
 
@@ -18,16 +17,7 @@ def test_keep_first_orders_nulls_last(spark):
     assert got == {"a": ("b", "x"), None: ("c", "w")}
 
 
-def test_most_frequent_breaks_ties_by_smallest(spark):
-    df = spark.createDataFrame(
-        [(1, "voucher"), (1, "boleto"), (2, "x"), (2, "x"), (2, "a"), (3, None)], "k int, v string"
-    )
-    got = {r["k"]: r["v"] for r in most_frequent(df, ["k"], "v").collect()}
-    assert got == {1: "boleto", 2: "x"}
-
-
-def test_global_rank_distributed_equals_row_number(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
+def test_global_rank_distributed_equals_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 13).alias("g"))
     ranked = global_rank(df, ["g", "v"], rank_col="r", num_partitions=7)
     expected = df.withColumn("e", F.row_number().over(Window.orderBy("g", "v")))

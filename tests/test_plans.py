@@ -5,7 +5,6 @@ avoid single-partition windows."""
 import os
 
 from emporia import jobs
-from emporia.operators import ranking
 from emporia.operators.ranking import global_rank
 
 FORBIDDEN = ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -31,8 +30,7 @@ def test_item_filters_are_pushed_to_the_scan(spark, sf_small):
     assert "shipping_limit_date" not in scan[0].split("ReadSchema")[-1]
 
 
-def test_large_rank_has_no_single_partition_window(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
+def test_large_rank_has_no_single_partition_window(spark):
     df = spark.range(1000).selectExpr("id % 7 AS g", "id AS v")
     lines = _plan(global_rank(df, ["g", "v"], rank_col="r")).splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]

@@ -76,8 +76,7 @@ def test_replay_matches_sequential_loads(spark, sf_small, scratch):
     assert fact_with_ids(wh).count() == got.count()
 
 
-def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch, monkeypatch):
-    from emporia.operators import ranking
+def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch):
     from emporia.plans.stages import load_date, warehouse_tables
     from emporia.plans.warehouse import build_warehouse
 
@@ -85,7 +84,6 @@ def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch, monkey
     layers = Layers(spark, scratch)
     small = layers.warehouse
     # Force the range-partitioned, checkpointed rank used on large inputs.
-    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
     big = build_warehouse(layers.gold)
     for table in ["dim_location", "dim_customer", "dim_seller", "dim_product", "fact_order"]:
         cols = [c for c in small.tables[table].columns if c != "created_at"]
