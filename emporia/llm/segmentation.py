@@ -33,7 +33,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Longer stretches without a space are cut after so many characters; no piece crosses a cut.
 STRETCH = 64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{STRETCH}}}|{SPACE}{{1,{STRETCH}}}")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
