@@ -326,9 +326,8 @@ def encode(docs: DataFrame, k: int, model: bytes, key: str = "doc_id", text: str
 def _decode(batches: Iterator[pa.RecordBatch], column: str, texts: pa.Array, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(column)
-        parts = texts.take(ids.flatten()).to_pylist()
-        offsets = (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-        spelled = [b"".join(parts[a:b])[1:].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        flat, offsets = ids.flatten(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
+        spelled = [b"".join(texts.take(flat.slice(a, b - a)).to_pylist())[1:].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         columns = {name: batch.column(name) for name in batch.schema.names} | {"decoded": pa.array(spelled, pa.string())}
         yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in schema], schema=schema)
 
