@@ -64,7 +64,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s.kind.isin("email", "ip", "card", "phone"))
     listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, _digest(listed(base)).alias("base_sha256"), F.concat_ws(",", listed(F.col("spans"))).alias("spans"))
 
 

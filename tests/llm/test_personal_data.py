@@ -1,9 +1,11 @@
 """Personal data found from anchors against plain regular expressions. All data here are made up for the test."""
 
+import hashlib
 import random
 import re
 
 from emporia.llm.personal_data import find_personal_data, luhn
+from emporia.llm.queries import personal_data_spans
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -37,3 +39,13 @@ def test_addresses_and_accounts(spark):
     found = [(s.kind, text[s.start : s.end]) for s in find_personal_data(docs).first().spans if s.kind in ("url", "account")]
     assert found == [("url", "https://ex.org/~me?q=1"), ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "123-45-6789"), ("account", "12345678")]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_and_digests(spark, scratch):
+    rows = [(1, "me@ex.org or me@ex.com, 10.0.0.1, https://ex.org"), (2, None), (3, "4111 1111 1111 1111 +49 30 1234567")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in personal_data_spans(spark, scratch).collect()}
+    assert {k: (r.n_email, r.n_ip, r.n_card, r.n_phone) for k, r in found.items()} == {1: (2, 1, 0, 0), 2: (0, 0, 0, 0), 3: (0, 0, 1, 1)}
+    assert found[1].spans == "email:0:9,email:13:22,ip:24:32,url:34:48" and found[2].spans == ""
+    base = {1: "email:0:9,email:13:22,ip:24:32", 2: "", 3: "card:0:19,phone:20:34"}
+    assert {k: r.base_sha256 for k, r in found.items()} == {k: hashlib.sha256(x.encode()).hexdigest() for k, x in base.items()}
