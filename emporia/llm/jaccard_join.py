@@ -2,8 +2,8 @@
 
 Texts with equal sets are one class. Each class orders its shingles rare first
 and is listed under those of its prefix: two similar classes must share one of
-them. Shingles that a single class lists are dropped at once. The classes left
-are linked in two passes:
+them. Shingles that a single class lists are dropped at once, and of shingles
+with the same classes the first stays. The classes left are linked in two passes:
 
 1. Under each shingle, every class is compared with one pivot. Groups of near
    copies, however large, fall together after a linear number of comparisons.
@@ -137,6 +137,13 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"shingle": shingles[keep], "set": sets[keep], "n": sizes[keep], "place": places[keep]})
 
 
+def _leading(listed: DataFrame) -> DataFrame:
+    """``listed`` with only the first of the shingles that the same classes have; the others lead to the same pairs."""
+    lists = listed.groupBy("shingle").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("key"), F.bit_xor(F.xxhash64("set")).alias("other_key"))
+    first = lists.groupBy("sets", "key", "other_key").agg(F.min(F.struct(F.col("shingle") < 0, "shingle")).alias("first"))
+    return listed.join(first.select("first.shingle"), "shingle")
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs of texts that are similar; a bound from the counts in 64 ranges of hashes goes before the comparison."""
     for batch in pieces(batches, "text_a", BLOCK_BYTES):
@@ -194,6 +201,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     buckets = (members.agg(F.sum("n")).first()[0] or 0) // BUCKET_SHINGLES + 1
     listed = own.select("text").mapInArrow(lambda batches: _list_prefixes(batches, frequencies.value, percent, buckets), "bucket int, n int, packed binary")
     listed = materialize(listed.groupBy("bucket").applyInArrow(_shared, "shingle long, set long, n int, place int"))
+    listed = materialize(_leading(listed))
 
     pivots = listed.groupBy("shingle").agg(F.min(F.struct("set", "n")).alias("pivot"))
     pairs = listed.join(pivots, "shingle").where((F.col("set") != F.col("pivot.set")) & _near_sizes(F.col("n"), F.col("pivot.n"), percent))
