@@ -37,6 +37,8 @@ BLOCK_BYTES = 1 << 20
 WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{STRETCH}}}|{SPACE}{{1,{STRETCH}}}")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Spreads the numbers of runs over all upper bits.
+_SPREAD = np.uint64(0xD1342543DE82EF95)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -73,7 +75,7 @@ class Vocabulary:
         self.tables = {}
         for length, found in by_length.items():
             symbols = np.frombuffer("".join(p for p, _, _ in found).encode("utf-32-le"), np.uint32).reshape(-1, length)
-            keys = mix(next(h for i, h in enumerate(_runs(symbols.ravel(), length), 1) if i == length))[::length]
+            keys = next(h for i, h in enumerate(_runs(symbols.ravel(), length), 1) if i == length)[::length] * _SPREAD
             order = np.argsort(keys)
             likely = np.zeros(1 << 18, bool)
             likely[keys >> np.uint64(46)] = True
@@ -102,7 +104,7 @@ def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
     for length, found in enumerate(_runs(symbols, most), 1):
         if length in vocabulary.tables:
             keys, own, weight, likely = vocabulary.tables[length]
-            found = mix(found)
+            found = found * _SPREAD
             at = np.flatnonzero(likely[found >> np.uint64(46)] & (left[: len(found)] >= length))
             where = np.minimum(np.searchsorted(keys, found[at]), len(keys) - 1)
             same = keys[where] == found[at]
@@ -114,19 +116,18 @@ def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
         ids[at, length - 1], weights[at, length - 1] = own, weight
     missing = np.flatnonzero(ids[:, 0] < 0)
     weights[missing, 0] = vocabulary.byte_weight * (1 + np.sum(symbols[missing, None] >= np.array([0x80, 0x800, 0x10000]), axis=1))
-    ahead = np.zeros(len(symbols) + most)
-    order = np.argsort(left, kind="stable")
+    ahead, cumulated = np.zeros(len(symbols)), np.ones((len(symbols), most), np.float32)
+    order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
     edges = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
     for distance, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), 1):
-        at = order[a:b]
-        reach = min(most, distance)
-        for length in range(1, min(reach, distance - 1) + 1):
-            weights[at, length - 1] += ahead[at + length]
-        own = weights[at, :reach]
+        at, reach = order[a:b], min(most, distance)
+        own, inside = weights[at, :reach], np.arange(1, min(reach, distance - 1) + 1)
+        own[:, : len(inside)] += ahead[at[:, None] + inside]
         top = own.max(axis=1)
-        ahead[at] = top + np.log(np.exp(own - top[:, None]).sum(axis=1))
-    cumulated = np.cumsum(np.exp(weights - ahead[: len(symbols), None]), axis=1)
-    return Lattices(symbols, ids, cumulated.astype(np.float32), ends - sizes, ends)
+        chance = np.cumsum(np.exp(own - top[:, None]), axis=1)
+        ahead[at] = top + np.log(chance[:, -1])
+        cumulated[at, :reach] = chance / chance[:, -1:]
+    return Lattices(symbols, ids, cumulated, ends - sizes, ends)
 
 
 def _noise(*parts: np.ndarray | int) -> np.ndarray:

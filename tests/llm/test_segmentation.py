@@ -12,7 +12,7 @@ def model():
 
 
 def test_round_trip(spark, model):
-    texts = ["Hello  world", "", None, " ", "  lead", "trail \n\t", "日本語 😀 é", "x" * 500, "a", "the cat\u0000", "word " * 30_000, "Hello  world"]
+    texts = ["Hello  world", "", None, " ", "  lead", "trail \n\t", "日本語 😀 é", "x" * 500, " " * 400 + "y", "a", "the cat\u0000", "word " * 30_000, "Hello  world"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(0, texts[0], 1), (None, "null key", 1)], "doc_id long, text string, segmentations int")
     rows = encode(docs, 3, model).selectExpr("doc_id", "coalesce(text, '') text", "posexplode(segmentations) (place, s)")
     rows = decode(rows.selectExpr("*", "s.ids ids"), "ids", model).collect()
