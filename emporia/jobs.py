@@ -404,11 +404,11 @@ def refresh_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.refresh_views(_tables(spark, raw_dir))
 
 
-def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAULT_FLOOR) -> DataFrame:
+def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAULT_FLOOR, fail: bool = False) -> DataFrame:
     """The scheduled day (default the latest batch) end to end."""
     layers = _layers(spark, raw_dir)
     day = date or layers.batches.agg(F.max(BATCH_COL)).collect()[0][0].isoformat()
-    return S.daily_run(spark, raw_dir, LS.new_folder(spark, "daily"), day, floor)
+    return S.daily_run(spark, raw_dir, LS.new_folder(spark, "daily"), day, floor, fail)
 
 
 def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:

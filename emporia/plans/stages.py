@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from emporia.plans.warehouse import GoldBatches, build_warehouse, fact_with_keys
 from emporia.schemas import BATCH_COL, ENTITIES, ENTITY_ORDER, RAW_BATCH_COL, WAREHOUSE_TABLES, resolve_entities
 from emporia.session import materialize
 from emporia.sources.layers import read_layer, replace_snapshot, validate_date, write_batches
-from emporia.sources.raw import raw_path
+from emporia.sources.raw import raw_path, read_raw_batches
 
 log = logging.getLogger("emporia")
 B = BATCH_COL
@@ -266,34 +267,30 @@ def _bronze_reader(spark: SparkSession, bronze_root: str, day: dt.date):
     return read
 
 
-def published_dates(spark: SparkSession, warehouse_root: str) -> list[dt.date]:
-    """Batch dates with a completely written warehouse version (one folder
-    per published date, so the listing is bounded by the calendar)."""
+def published_versions(spark: SparkSession, warehouse_root: str) -> dict[dt.date, str]:
+    """Folder of each published batch date's latest complete version (a few
+    per date, so the listing is bounded by the calendar)."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(warehouse_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_done")):
-            out.append(dt.date.fromisoformat(name.removeprefix("batch=")))
-    return sorted(out)
+    marks = jvm.org.apache.hadoop.fs.Path(warehouse_root, "batch=*/version=*/_done")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = sorted(status.getPath().getParent().toString() for status in found)
+    return {dt.date.fromisoformat(f.split("/")[-2].removeprefix("batch=")): f for f in folders}
+
+
+def published_dates(spark: SparkSession, warehouse_root: str) -> list[dt.date]:
+    return sorted(published_versions(spark, warehouse_root))
 
 
 def publish_state(wh, warehouse_root: str, day: str) -> str:
-    """Write the merged warehouse as version ``batch=<day>``, mark it done,
-    then repoint ``_current``; readers never see a half-written version."""
+    """Write the merged warehouse as a new version of ``day`` and mark it done
+    last. Nothing is overwritten, so readers never see a half-written version;
+    they follow the newest published day, also after an older one is rerun."""
     from emporia.streaming.warehouse import save_state
 
-    spark = wh.tables["fact_order"].sparkSession
-    folder = os.path.join(warehouse_root, f"batch={day}")
+    folder = os.path.join(warehouse_root, f"batch={day}", f"version={time.time_ns()}")
     save_state(wh, folder)
-    spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(folder, "_done"))
-    spark.createDataFrame([(f"batch={day}",)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(warehouse_root, "_current")
-    )
+    spark = wh.tables["fact_order"].sparkSession
+    spark.createDataFrame([("done",)], "value string").coalesce(1).write.text(os.path.join(folder, "_done"))
     return folder
 
 
@@ -301,32 +298,38 @@ def read_published(spark: SparkSession, warehouse_root: str) -> dict[str, DataFr
     """The current published warehouse tables, fact with surrogate keys."""
     from emporia.streaming.warehouse import load_state
 
-    version = spark.read.text(os.path.join(warehouse_root, "_current")).collect()[0][0]
-    return warehouse_tables(load_state(spark, os.path.join(warehouse_root, version)))
+    versions = published_versions(spark, warehouse_root)
+    return warehouse_tables(load_state(spark, versions[max(versions)]))
 
 
 def prior_state(spark: SparkSession, raw_dir: str, warehouse_root: str, day: dt.date):
-    """The warehouse a day merges onto: the latest version published before
-    the day, or, when none exists yet, the replay of all earlier raw dates."""
+    """The warehouse of all raw dates before ``day``: the latest version
+    published before it, with the dates since then (never run, or not
+    published) merged onto it; without a version, the replay of all."""
     from emporia.streaming.warehouse import load_state
 
-    earlier = [d for d in published_dates(spark, warehouse_root) if d < day]
-    if earlier:
-        return load_state(spark, os.path.join(warehouse_root, f"batch={earlier[-1].isoformat()}"))
-    return build_warehouse(gold_before(Layers.of(spark, raw_dir).gold, day))
+    versions = published_versions(spark, warehouse_root)
+    last = max((d for d in versions if d < day), default=None)
+    if last is None:
+        return build_warehouse(gold_before(Layers.of(spark, raw_dir).gold, day))
+    state = load_state(spark, versions[last])
+    between = (F.col(B) > F.lit(last)) & (F.col(B) < F.lit(day))
+    skipped = Layers(spark, raw_dir, reader=lambda entity: read_raw_batches(spark, raw_dir, entity).where(between))
+    return state if skipped.batches.isEmpty() else build_warehouse(skipped.gold, state)
 
 
 def daily_run(
-    spark: SparkSession, raw_dir: str, root: str, date: str | dt.date, floor: int = Q.DEFAULT_FLOOR
+    spark: SparkSession, raw_dir: str, root: str, date: str | dt.date, floor: int = Q.DEFAULT_FLOOR, fail: bool = False
 ) -> DataFrame:
     """One scheduled day: bronze, silver and gold of ``date``, the merge onto
     the warehouse published before it, all checks, then publish and refresh
     views only if the batch is accepted and every check passes.
 
-    Only the day's raw rows are read (from bronze); earlier days come from
-    the published warehouse. Returns the 17 check rows with ``published``.
-    Safe to rerun, also after a stop: every write replaces the outputs of
-    ``date`` only, and the merge always starts from the version before it.
+    The day's raw rows are read from bronze; earlier days come from the
+    published warehouse, and from the raw tables if they are not in it yet.
+    Returns the 17 check rows with ``published``; with ``fail`` raise
+    ChecksFailed if any check fails. Safe to rerun, also after a stop: every
+    write concerns ``date`` only, and the merge starts from the dates before it.
     """
     day = validate_date(date)
     d = dt.date.fromisoformat(day)
@@ -347,6 +350,8 @@ def daily_run(
     if published:
         publish_state(merged, warehouse_root, day)
         refresh_views(read_published(spark, warehouse_root))
+    if fail:
+        Q.gate(checks)
     rows = [(*r, published) for r in checks]
     return spark.createDataFrame(rows, "check_name string, observed bigint, passed boolean, published boolean")
 

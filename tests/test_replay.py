@@ -144,3 +144,18 @@ def test_daily_runs_build_on_the_published_warehouse(spark, sf_small, scratch):
         cols = [c for c in full[table].columns if c != "created_at"]
         a, b = full[table].select(*cols), got[table].select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_daily_run_merges_skipped_dates_and_keeps_the_newest_version(spark, sf_small, scratch):
+    from emporia.plans.stages import daily_run, published_dates, read_published, warehouse_tables
+
+    dates, _, _ = _write_subset(spark, sf_small, os.path.join(scratch, "raw"))
+    raw, root = os.path.join(scratch, "raw"), os.path.join(scratch, "run")
+    for date in (dates[-4], dates[-1], dates[-4]):
+        assert daily_run(spark, raw, root, date, floor=0).first().published
+    assert published_dates(spark, os.path.join(root, "warehouse")) == [dates[-4], dates[-1]]
+    full, got = warehouse_tables(Layers(spark, raw).warehouse), read_published(spark, os.path.join(root, "warehouse"))
+    for table in full:
+        cols = [c for c in full[table].columns if c != "created_at"]
+        a, b = full[table].select(*cols), got[table].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
