@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from emporia.llm.words import BLANK_SEPARATED, Words, find_words, joined, mix, pieces, run_hashes, sequence_hashes, windows_inside
+from emporia.llm.words import BLANK_SEPARATED, Words, find_words, joined, mix, pieces, run_hashes, sequence_hashes, span_hashes, windows_inside
 from emporia.session import materialize
 
 WINDOW = 20
@@ -86,8 +86,7 @@ def _pack(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int,
         new[1:] &= (low[1:] != low[:-1]) | ~inside[:-1]
         heads = np.flatnonzero(new)
         counts = np.bincount(np.cumsum(new)[inside] - 1)
-        ends = run_hashes(words.hashes, heads + counts - 1, window)
-        _, once = np.unique(mix(run_hashes(words.hashes, heads, window) + mix(ends) * np.uint64(3)) + counts.astype(np.uint64), return_index=True)
+        _, once = np.unique(span_hashes(words.hashes, heads, heads + counts + window - 1), return_index=True)
         once.sort()
         bucket = (mix(low[heads[once]]) % np.uint64(buckets)).astype(np.int32)
         once = once[np.argsort(bucket, kind="stable")]

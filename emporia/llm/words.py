@@ -114,6 +114,14 @@ def find_words(texts: pa.Array, word: np.ndarray, fold: bool) -> Words:
     return Words(data, starts, ends, hash_bytes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all values of each of these ranges, which may differ in length."""
+    powers, inverses = _powers(max(SEGMENT, 1 << len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def run_hashes(hashes: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
     """A hash for the runs of ``length`` consecutive values that begin at these places."""
     powers, inverses = _powers(max(SEGMENT, 1 << len(hashes).bit_length()))

@@ -38,6 +38,17 @@ def test_matches_plain_scan(spark, window, frequent, monkeypatch):
     assert got == expected(texts, window)
 
 
+def test_near_copies_of_repetitive_text_keep_their_own_words(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", 1)
+    texts = []
+    for i in range(40):
+        row = [f"{i}-{j}" for j in range(8)] * 12
+        texts += [(2 * i, " ".join(row)), (2 * i + 1, " ".join([*row[:48], "changed", *row[49:]]))]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").coalesce(1)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(docs).collect()}
+    assert got == expected(texts, 20)
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text + " more"), (2, "short")], "doc_id long, text string")
