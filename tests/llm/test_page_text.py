@@ -16,6 +16,9 @@ CASES = {
     "</p></div>text</table>": "text",
     "<!DOCTYPE html><blockquote>q</blockquote>": "  q",
     "<a href='x>y'>link</a><input value=1>": "link",
+    """<p class="x"">one</p><p class="x"">two</p>""": "one\n\ntwo",
+    "<b title=Joe's>his</b> and <b title=Ann's>hers</b>": "his and hers",
+    """<b title = "1 > 0" lang='>'>all</b><i title=>of</i> <a href="x>it""": "allof it",
     "": "",
 }
 
