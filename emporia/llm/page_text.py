@@ -30,6 +30,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Their content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 INVISIBLE = frozenset("script style head title template noscript iframe noembed noframes object audio video canvas svg math datalist".split())
+#: What a head may hold; other tags and text end it, as its end tag may be missing.
+HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Blocks with a blank line around them, and those without.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 PLAIN = frozenset("address article aside body caption center dd details dialog div dt figcaption footer form header html legend li main nav section summary tr thead tbody tfoot".split())
@@ -66,6 +68,8 @@ def build_tree(html: str) -> Element:
     while at < len(html) and (found := TOKEN.match(html, at)):
         at = found.end()
         closing, tag, attributes, text = found.groups()
+        if stack[-1].tag == "head" and not closing and (text.strip() if text else tag and tag.lower() not in HEAD):
+            stack.pop()
         if text:
             stack[-1].children.append(unescape(text))
         elif tag:

@@ -19,6 +19,8 @@ CASES = {
     """<p class="x"">one</p><p class="x"">two</p>""": "one\n\ntwo",
     "<b title=Joe's>his</b> and <b title=Ann's>hers</b>": "his and hers",
     """<b title = "1 > 0" lang='>'>all</b><i title=>of</i> <a href="x>it""": "allof it",
+    "<html><head><title>t</title><h1>Hello</h1><p>text": "Hello\n\ntext",
+    "<head> <meta name=a><style>p{}</style>\n<noscript><img alt=no></noscript>bare <i>text</i></head>": "bare text",
     "": "",
 }
 
