@@ -29,7 +29,11 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-INVISIBLE = frozenset("script style head title template noscript iframe noembed noframes object audio video canvas svg math datalist".split())
+INVISIBLE = frozenset("script style head title template noscript iframe noembed noframes object audio video canvas datalist".split())
+#: Parts of drawings and formulas that don't show.
+UNSEEN = frozenset("annotation annotation-xml desc metadata mphantom".split())
+#: Those that stand apart from the text around them.
+APART = frozenset("text mtd".split())
 #: What a head may hold; other tags and text end it, as its end tag may be missing.
 HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Blocks with a blank line around them, and those without.
@@ -38,7 +42,7 @@ PLAIN = frozenset("address article aside body caption center dd details dialog d
 BLOCKS = SPACED | PLAIN
 #: A start tag ends the open elements named first, but none outside the nearest of those named second.
 IMPLIED = {
-    **{tag: (frozenset({"p"}), frozenset({"button", "td", "th", "table"})) for tag in (BLOCKS - {"html", "body", "caption", "tr", "thead", "tbody", "tfoot"})},
+    **{tag: (frozenset({"p"}), frozenset({"button", "td", "th", "table", "foreignobject", "annotation-xml"})) for tag in (BLOCKS - {"html", "body", "caption", "tr", "thead", "tbody", "tfoot"})},
     "li": (frozenset({"li", "p"}), frozenset({"ul", "ol", "table"})),
     **dict.fromkeys(("dd", "dt"), (frozenset({"dd", "dt", "p"}), frozenset({"dl", "table"}))),
     **dict.fromkeys(("td", "th"), (frozenset({"td", "th", "caption"}), frozenset({"tr", "table"}))),
@@ -59,7 +63,7 @@ class Element:
 
     def hidden(self) -> bool:
         own = self.attributes
-        return self.tag in INVISIBLE or "hidden" in own or own.get("aria-hidden") == "true" or (self.tag == "input" and own.get("type") == "hidden") or bool(HIDDEN_STYLE.search(own.get("style", "")))
+        return self.tag in INVISIBLE or "hidden" in own or (self.tag == "input" and own.get("type") == "hidden") or bool(HIDDEN_STYLE.search(own.get("style", "")))
 
 
 def build_tree(html: str) -> Element:
@@ -86,7 +90,14 @@ def build_tree(html: str) -> Element:
                 if stack[i].tag in ends:
                     del stack[i:]
             own = Element(tag, {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes.strip("/ ") else {})
-            stack[-1].children.append(own)
+            # KaTeX writes a formula as MathML, in reading order, and again as laid out glyphs.
+            if own.attributes.get("class") != "katex-html" or not any(isinstance(x, Element) and x.attributes.get("class") == "katex-mathml" for x in stack[-1].children):
+                stack[-1].children.append(own)
+            if (attributes.endswith("/") or tag in UNSEEN) and any(x.tag in ("svg", "math") for x in (*stack, own)):
+                if tag in UNSEEN:
+                    own.attributes["hidden"] = ""
+                if attributes.endswith("/"):
+                    continue
             if tag in RAW:
                 ending = re.compile(f"</{tag}(?=[\\s/>]|$)", re.I).search(html, at)
                 end = ending.start() if ending else len(html)
@@ -142,6 +153,8 @@ class Renderer:
             self.text(own.attributes.get("alt", ""), keep)
             return
         self.block(breaks) if breaks else None
+        apart = own.tag in APART or (own.tag == "tspan" and "x" in own.attributes)
+        self.space |= apart
         if own.tag == "table":
             self.table(own)
         elif own.tag in ("ul", "ol", "li", "blockquote", "dd"):
@@ -158,9 +171,19 @@ class Renderer:
                 indent = " " * len(mark) if own.tag == "li" else "  " if own.tag in ("blockquote", "dd") else ""
                 self.write((mark or indent) + re.sub(r"\n(?!\n)", "\n" + indent, lines))
         else:
+            bar = ""
             for child in own.children:
-                self.text(child, keep or own.tag == "pre") if isinstance(child, str) else self.element(child, keep or own.tag == "pre")
+                if isinstance(child, str):
+                    self.text(child, keep or own.tag == "pre")
+                    continue
+                if bar:
+                    self.space = False
+                    self.write(bar)
+                self.element(child, keep or own.tag == "pre")
+                if own.tag == "mfrac":
+                    bar = " " if re.fullmatch("0[a-z]*", own.attributes.get("linethickness", "")) else "/"
         self.block(breaks) if breaks else None
+        self.space |= apart
 
     def table(self, own: Element) -> None:
         rows, captions, todo = [], [], [own]
@@ -168,6 +191,8 @@ class Renderer:
             part = todo.pop()
             if part.hidden():
                 continue
+            if part.tag in ("table", "thead", "tbody", "tfoot", "tr"):
+                captions.extend(x for x in part.children if isinstance(x, str) and x.strip())
             if part.tag == "tr":
                 cells = []
                 for child in part.children:
@@ -178,7 +203,6 @@ class Renderer:
                 rows.append(cells)
             elif part.tag in ("table", "thead", "tbody", "tfoot"):
                 todo.extend(x for x in reversed(part.children) if isinstance(x, Element))
-                captions.extend(x for x in part.children if isinstance(x, str) and x.strip())
             else:
                 inner = Renderer()
                 inner.element(part)

@@ -21,6 +21,11 @@ CASES = {
     """<b title = "1 > 0" lang='>'>all</b><i title=>of</i> <a href="x>it""": "allof it",
     "<html><head><title>t</title><h1>Hello</h1><p>text": "Hello\n\ntext",
     "<head> <meta name=a><style>p{}</style>\n<noscript><img alt=no></noscript>bare <i>text</i></head>": "bare text",
+    "so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn> <mn>2</mn></mfrac><annotation>no</annotation></math>, <i aria-hidden=true>seen</i>": "so x=1/2, seen",
+    "<p>a <svg><title/><desc>no</desc><path style='display:none'/><text>one</text><text>two</text></svg> b": "a one two b",
+    "<span class=katex><span class=katex-mathml><math><mi>y</mi></math></span><span class=katex-html aria-hidden=true>y</span></span>": "y",
+    "<desc>seen</desc> <math><mfrac linethickness=0><mi>n</mi><mi>k</mi></mfrac></math>": "seen n k",
+    "<table><tr>stray<td>1<td>2</table>": "stray\n1  2",
     "": "",
 }
 
