@@ -35,7 +35,7 @@ SPANS = "array<struct<start:int,end:int>>"
 class Phrases:
     """The distinct phrases of some benchmark items, as symbols of their vocabulary."""
 
-    def __init__(self, ids: list[str], texts: list[str | None], window: int):
+    def __init__(self, ids: list[str | None], texts: list[str | None], window: int):
         words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, fold=True)
         self.ids = np.array(ids, dtype=object)
         self.vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
@@ -132,7 +132,8 @@ def _search(batches: Iterator[pa.RecordBatch], column: str, phrases: Phrases, sc
         for text, more in found.items():
             spans[text] = [{"start": s, "end": e} for s, e in _merged(spans[text], more)]
         for text, item in pairs:
-            items[text] = [*(items[text] or []), phrases.ids[item]]
+            if phrases.ids[item] is not None:
+                items[text] = [*(items[text] or []), phrases.ids[item]]
         columns = {name: batch.column(name) for name in batch.schema.names}
         columns |= {"n_words": pa.array(np.diff(words.first), pa.int64()), "hit_spans": pa.array(spans, schema.field("hit_spans").type), "hit_items": pa.array(items, pa.list_(pa.string()))}
         yield pa.RecordBatch.from_arrays([columns[name].cast(schema.field(name).type) for name in schema.names], schema=schema)
@@ -147,11 +148,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     word ranges, end exclusive) and ``hit_items`` (ids, as strings, of the
     items with a phrase in the text); the last two are empty arrays for a clean
     text. Every row stays, repeated ones too; a null or empty text has no words
-    and no hits, and so has an item. Columns of ``docs`` with these names are
-    replaced.
+    and no hits, and so has an item. Phrases of items without an id count as
+    hits too, but add nothing to ``hit_items``. Columns of ``docs`` with these
+    names are replaced.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("id"))).first()[0] or 0
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")
+    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0)))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     out = docs.drop("n_words", "hit_spans", "hit_items").withColumns({"n_words": F.lit(0).cast("long"), "hit_spans": F.expr(f"cast(array() as {SPANS})"), "hit_items": F.expr("cast(array() as array<string>)")})
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in out.schema])

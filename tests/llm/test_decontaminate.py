@@ -67,6 +67,12 @@ def test_cut_removes_the_phrases_only(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "Before it.\n! After, all.", 2: "clean", 3: None, 4: ""}
 
 
+def test_items_without_an_id_are_searched(spark):
+    docs = spark.createDataFrame([(1, "so a b c d"), (2, "e f")], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(None, "a b c"), (7, "c d"), (None, None)], "item_id long, text string"))
+    assert {r.doc_id: ([tuple(s) for s in r.hit_spans], r.hit_items) for r in found.collect()} == {1: ([(1, 5)], ["7"]), 2: ([], [])}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.hit_spans, r.hit_items) for r in find_contamination(docs, items).collect()] == [(2, [], [])]
