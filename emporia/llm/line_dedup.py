@@ -48,7 +48,9 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", BLOCK_BYTES):
-        runs, first = _shingles(batch.column("text"))
+        runs = _sets(batch.column("text"))
+        first = np.searchsorted(runs, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(32))
+        runs = runs.astype(np.uint32)
         least = np.stack([np.minimum.reduceat(runs * a + b, first[:-1]) for a, b in _FACTORS.T], axis=1).astype(np.uint64)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, BANDS))
         for i in range(ROWS):
@@ -86,7 +88,7 @@ def line_groups(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     open_ = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
     placed = materialize(placed.join(open_, "band").where("line != pivot"))
     a, b = placed.alias("a"), placed.alias("b")
-    near = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent / 2
+    near = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
     pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.component") != F.col("b.component")) & near)
     links = links.unionByName(_compare(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")), lines, percent))
     return connected_components(links).withColumnRenamed("node", "line")

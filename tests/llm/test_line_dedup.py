@@ -2,7 +2,7 @@
 
 import random
 
-from emporia.llm.line_dedup import find_repeated_lines, remove_repeated_lines
+from emporia.llm.line_dedup import PADDING, find_repeated_lines, line_groups, remove_repeated_lines
 
 
 def runs(line):
@@ -42,6 +42,14 @@ def test_matches_all_pairs(spark):
         assert got[doc].text == (None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in want[doc]))
 
 
+def test_short_and_long_rows_of_one_pattern_are_linked(spark):
+    pattern = "abcdefghijklmnopqrst"
+    heads = ["".join(random.Random(i).choices("0123456789", k=8)) for i in range(60)]
+    lines = [(i, head + pattern * 2) for i, head in enumerate(heads)] + [(1000, pattern * 2), (1001, pattern * 10)]
+    groups = line_groups(spark.createDataFrame([(i, line + PADDING) for i, line in lines], "line long, text string"))
+    assert sorted((r.line, r.component) for r in groups.collect()) == [(1000, 1000), (1001, 1000)]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a line\nmore"), (1, "a line\nmore"), (None, "a line"), (1, "a line")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_lines, len(r.repeated_lines)) for r in find_repeated_lines(docs).collect())
