@@ -31,10 +31,8 @@ from emporia.llm.words import mix, pieces
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Longer stretches without a space are cut after so many characters; no piece crosses a cut.
-STRETCH = 64
 BLOCK_BYTES = 1 << 20
-WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{STRETCH}}}|{SPACE}{{1,{STRETCH}}}")
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Spreads the numbers of runs over all upper bits.

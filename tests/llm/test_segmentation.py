@@ -26,6 +26,13 @@ def test_round_trip(spark, model):
     assert encode(docs.limit(0), 2, model).count() == 0
 
 
+def test_pieces_may_lie_anywhere_in_a_long_stretch_without_spaces(spark, model):
+    rows = encode(spark.range(100).selectExpr("id doc_id", "repeat('the', 40) text"), 1, model).collect()
+    sizes = np.array([len(x) for x in Vocabulary(model).texts])
+    ends = [set(np.cumsum(sizes[r.segmentations[0].ids]).tolist()) for r in rows]
+    assert set.intersection(*ends) == {121}
+
+
 def every_path(own, at, end):
     if at == end:
         yield (), 1.0
