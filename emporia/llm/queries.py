@@ -6,10 +6,14 @@ themselves, so that they stay small and can be compared between runs.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, personal_data, quality, segmentation, sharding, substring_dedup
+from emporia.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, personal_data, quality, segmentation, sharding, substring_dedup
 
 #: Of the ratings 0 (junk), 1 (abusive words) and 2 (good).
 N_GRADES = 3
@@ -99,3 +103,21 @@ def sampled_segmentations(spark: SparkSession, folder: str, docs: DataFrame | No
     found = segmentation.encode(docs.select("doc_id", "text"), 2, model).drop("text").select("doc_id", F.posexplode("segmentations").alias("place", "own"))
     found = segmentation.decode(found.select("doc_id", "place", "own.*"), "ids", model)
     return found.select("doc_id", "place", "ids", "log_probability", "inclusion", F.sha2("decoded", 256).alias("text_sha256"))
+
+
+def _read_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for batch in batches:
+        rows = []
+        for conv_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text", "loss_spans"))):
+            turns = chat_format.read_turns(text)
+            learned = "".join(chat_format.unescape(text[s["start"] : s["end"]]) for s in spans)
+            rows.append((conv_id, len(turns), digest("".join(f"{role}\n{said}\n" for role, said in turns)), len(learned), digest(learned), len(text)))
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], pa.schema([(n, pa.string() if "sha" in n else pa.int64()) for n in names]))
+
+
+def training_chats(conversations: DataFrame) -> DataFrame:
+    """Per conversation, read back from its formatted text: its turns and their digest, and the size and digest of what is learned."""
+    found = chat_format.format_chats(conversations).select("conv_id", "text", "loss_spans")
+    return found.mapInArrow(_read_chats, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
