@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, personal_data, quality, segmentation, sharding, substring_dedup
+from emporia.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, periodic_runs, personal_data, quality, segmentation, sharding, substring_dedup
 
 #: Of the ratings 0 (junk), 1 (abusive words) and 2 (good).
 N_GRADES = 3
@@ -121,3 +121,16 @@ def training_chats(conversations: DataFrame) -> DataFrame:
     """Per conversation, read back from its formatted text: its turns and their digest, and the size and digest of what is learned."""
     found = chat_format.format_chats(conversations).select("conv_id", "text", "loss_spans")
     return found.mapInArrow(_read_chats, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with most repeats, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # A later run replaces the best one only if it holds strictly more periods; products of 64-bit numbers are exact as decimals.
+    exact = lambda x: x.cast("decimal(19,0)")
+    best = F.reduce("runs", F.expr("cast(null as struct<start:long,length:long,period:long>)"), lambda b, r: F.when(b.isNull() | (exact(r.length) * exact(b.period) > exact(b.length) * exact(r.period)), r).otherwise(b))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
