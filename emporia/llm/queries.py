@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, page_text, periodic_runs, personal_data, quality, segmentation, sharding, substring_dedup
+from emporia.llm import chat_format, decontaminate, exact_dedup, hard_negatives, jaccard_join, line_dedup, page_text, periodic_runs, personal_data, quality, segmentation, sharding, substring_dedup
 
 #: Of the ratings 0 (junk), 1 (abusive words) and 2 (good).
 N_GRADES = 3
@@ -134,3 +134,8 @@ def longest_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
     )
+
+
+def hard_negatives_of_anchors(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its five best rows of the same label: the five hardest rows of other labels."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
