@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from emporia.llm.words import mix, pieces
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
+#: Characters of words whose lattices are kept from one block to the next, and pieces that are decoded at once.
+KEPT_CHARACTERS, DECODED = 1 << 16, 1 << 17
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,14 +86,20 @@ class Vocabulary:
 
 @dataclass
 class Lattices:
-    """For each character of distinct words: the piece of each length that begins there, and its cumulated probability."""
+    """For each character of distinct words: the piece of each length that begins there, its probability, and that of all up to it."""
 
     symbols: np.ndarray
     ids: np.ndarray
+    chance: np.ndarray
     cumulated: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
+    def and_(self, other: Lattices) -> Lattices:
+        """These lattices followed by others."""
+        joined = [np.concatenate([getattr(self, c), getattr(other, c)]) for c in ("symbols", "ids", "chance", "cumulated")]
+        return Lattices(*joined, *(np.concatenate([getattr(self, c), getattr(other, c) + len(self.symbols)]) for c in ("starts", "ends")))
+
 
 def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
     symbols = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -108,13 +117,13 @@ def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
             same = keys[where] == found[at]
             if same.any():
                 matches[length] = at[same], own[where[same]], weight[where[same]]
-    most = max(matches, default=1)
+    most = vocabulary.longest
     ids, weights = np.full((len(symbols), most), -1, np.int32), np.full((len(symbols), most), -np.inf)
     for length, (at, own, weight) in matches.items():
         ids[at, length - 1], weights[at, length - 1] = own, weight
     missing = np.flatnonzero(ids[:, 0] < 0)
     weights[missing, 0] = vocabulary.byte_weight * (1 + np.sum(symbols[missing, None] >= np.array([0x80, 0x800, 0x10000]), axis=1))
-    ahead, cumulated = np.zeros(len(symbols)), np.ones((len(symbols), most), np.float32)
+    ahead, cumulated, chances = np.zeros(len(symbols)), np.ones((len(symbols), most), np.float32), np.zeros((len(symbols), most))
     order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
     edges = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
     for distance, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), 1):
@@ -122,10 +131,12 @@ def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
         own, inside = weights[at, :reach], np.arange(1, min(reach, distance - 1) + 1)
         own[:, : len(inside)] += ahead[at[:, None] + inside]
         top = own.max(axis=1)
-        chance = np.cumsum(np.exp(own - top[:, None]), axis=1)
-        ahead[at] = top + np.log(chance[:, -1])
-        cumulated[at, :reach] = chance / chance[:, -1:]
-    return Lattices(symbols, ids, cumulated, ends - sizes, ends)
+        chance = np.exp(own - top[:, None])
+        total = np.cumsum(chance, axis=1)
+        ahead[at] = top + np.log(total[:, -1])
+        chances[at, :reach] = chance / total[:, -1:]
+        cumulated[at, :reach] = total / total[:, -1:]
+    return Lattices(symbols, ids, chances, cumulated, ends - sizes, ends)
 
 
 def _noise(*parts: np.ndarray | int) -> np.ndarray:
@@ -138,9 +149,10 @@ def _noise(*parts: np.ndarray | int) -> np.ndarray:
     return ((mix(out + np.uint64(salt)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
 
 
-def _chance(own: Lattices, node: np.ndarray, length: np.ndarray) -> np.ndarray:
-    upto = own.cumulated[node, length - 1].astype(np.float64)
-    return upto - np.where(length > 1, own.cumulated[node, np.maximum(length - 2, 0)], 0)
+def _others(chance: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The sum of each row without the piece of this length. Nothing is subtracted, so tiny sums are right too."""
+    chance[np.arange(len(chance)), length - 1] = 0
+    return chance.sum(axis=1)
 
 
 def _walk(own: Lattices, node: np.ndarray, end: np.ndarray, key: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,15 +220,14 @@ def sample(own: Lattices, words: np.ndarray, first: np.ndarray, keys: np.ndarray
             cut = np.full(n, -1)
             cut[texts] = at
             keep = np.arange(len(path.text)) < cut[path.text]
-            lengths = np.arange(1, own.cumulated.shape[1] + 1)
-            chance = _chance(own, np.repeat(path.node[at], len(lengths)), np.tile(lengths, len(at))).reshape(len(at), len(lengths))
+            lengths, chance = np.arange(1, own.chance.shape[1] + 1), own.chance[path.node[at]]
             chance[path.closed[at, None] >> (lengths - 1) & 1 == 1] = 0
             upto = np.cumsum(chance, axis=1)
             length = 1 + np.sum(_noise(keys[texts], turn, 1)[:, None] * upto[:, -1:] >= upto[:, :-1], axis=1)
             path.closed[at] |= 1 << (length - 1)
-            left = np.maximum(upto[:, -1] - chance[np.arange(len(at)), length - 1], 0)
+            left = _others(chance, length)
             with np.errstate(divide="ignore"):
-                path.best[at] = np.where(left > 1e-7, _bounded(path.before[at] + np.log(left), best[texts], _noise(keys[texts], turn, 2)), -np.inf)
+                path.best[at] = np.where(left > 0, _bounded(path.before[at] + np.log(left), best[texts], _noise(keys[texts], turn, 2)), -np.inf)
             parts.append((path.text[keep], path.word[keep], path.node[keep], path.length[keep]))
             parts.append((texts, path.word[at], path.node[at], length))
             rest = path.node[at] + length, own.ends[words[path.word[at]]], texts, path.word[at]
@@ -243,20 +254,19 @@ def sample(own: Lattices, words: np.ndarray, first: np.ndarray, keys: np.ndarray
 
 def _open(own: Lattices, text: np.ndarray, word: np.ndarray, node: np.ndarray, length: np.ndarray, split: np.ndarray, score: np.ndarray, keys: np.ndarray, turn: int, n: int) -> _Paths:
     """The open sets around new paths, which share their first ``split`` pieces with an older one."""
-    chance = np.clip(_chance(own, node, length), 1e-30, 1)
-    logs = np.concatenate([[0], np.cumsum(np.log(chance))])
+    logs = np.concatenate([[0], np.cumsum(np.log(own.chance[node, length - 1]))])
     first = np.searchsorted(text, np.arange(n))
     before = logs[:-1] - logs[first[text]]
     place = np.arange(len(text)) - first[text]
-    others = 1 - chance
+    others = _others(own.chance[node], length)
     with np.errstate(divide="ignore"):
         best = _bounded(before + np.log(others), score[text], _noise(keys[text], place, turn, 3))
-    best[(others < 1e-7) | (place < split[text])] = -np.inf
+    best[(others == 0) | (place < split[text])] = -np.inf
     return _Paths(text, word, node, length, before, 1 << (length - 1), best)
 
 
 def _total(own: Lattices, path: _Paths, n: int) -> np.ndarray:
-    return np.bincount(path.text, np.log(np.clip(_chance(own, path.node, path.length), 1e-30, 1)), n)
+    return np.bincount(path.text, np.log(own.chance[path.node, path.length - 1]), n)
 
 
 def _ids(own: Lattices, vocabulary: Vocabulary, text: np.ndarray, node: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,13 +285,17 @@ def _ids(own: Lattices, vocabulary: Vocabulary, text: np.ndarray, node: np.ndarr
 
 
 def _encode(batches: Iterator[pa.RecordBatch], column: str, vocabulary: Vocabulary, k: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    own, numbers = lattices([], vocabulary), {}
     for batch in pieces(batches, column, BLOCK_BYTES):
-        n, numbers, flat, first = batch.num_rows, {}, [], [0]
+        if len(own.symbols) > KEPT_CHARACTERS:
+            own, numbers = lattices([], vocabulary), {}
+        n, known, flat, first = batch.num_rows, len(numbers), [], [0]
         for text in batch.column(column).to_pylist():
             if text:
                 flat.extend([numbers.setdefault(w, len(numbers)) for w in WORD.findall(SPACE + text.replace(" ", SPACE))])
             first.append(len(flat))
-        own = lattices(list(numbers), vocabulary)
+        if len(numbers) > known:
+            own = own.and_(lattices(list(islice(numbers, known, None)), vocabulary))
         keys = batch.column("_key").to_numpy(zero_copy_only=False).view(np.uint64)
         *turns, (bound,) = sample(own, np.array(flat, np.int64), np.array(first), keys, k)
         ids, sizes, texts, logs, scores = [], [], [], [], []
@@ -322,8 +336,18 @@ def encode(docs: DataFrame, k: int, model: bytes, key: str = "doc_id", text: str
     return own.withColumn("_key", F.xxhash64(key)).mapInArrow(lambda batches: _encode(batches, text, vocabulary.value, k, arrow), schema)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], column: str, texts: pa.Array, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _runs_of_rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``DECODED`` pieces."""
     for batch in batches:
+        ends, at = batch.column(column).offsets.to_numpy()[1:], 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, batch.column(column).offsets[at].as_py() + DECODED, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
+def _decode(batches: Iterator[pa.RecordBatch], column: str, texts: pa.Array, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in _runs_of_rows(batches, column):
         ids = batch.column(column)
         flat, offsets = ids.flatten(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
         spelled = [b"".join(texts.take(flat.slice(a, b - a)).to_pylist())[1:].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.llm.segmentation import SPACE, Vocabulary, decode, encode, lattices, read_model, sample
 
@@ -37,7 +38,7 @@ def every_path(own, at, end):
     if at == end:
         yield (), 1.0
     for length in range(1, min(own.ids.shape[1], end - at) + 1):
-        chance = own.cumulated[at, length - 1] - (own.cumulated[at, length - 2] if length > 1 else 0)
+        chance = own.chance[at, length - 1]
         if chance > 0:
             for rest, p in every_path(own, at + length, end):
                 yield (length, *rest), chance * p
@@ -62,3 +63,9 @@ def test_samples_follow_the_distribution_without_repeats(model):
     for path, p in paths.items():
         after = sum(q * p / (1 - q) for other, q in paths.items() if other != path)
         assert abs(first[path] - p) < 0.012 and abs(second[path] - after) < 0.012
+
+
+def test_rare_segmentations_are_found(spark, model):
+    """Each of these words has two ways or more, of which one is almost certain."""
+    docs = spark.createDataFrame([("t",), ("être",), ("the",)], "text string").withColumn("doc_id", F.lit(1))
+    assert all(len({tuple(s.ids) for s in r.segmentations}) == 2 for r in encode(docs, 2, model).collect())
