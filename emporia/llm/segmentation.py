@@ -18,7 +18,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,8 @@ from emporia.llm.words import mix, pieces
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 BLOCK_BYTES = 1 << 17
-#: Characters of words whose lattices are kept from one block to the next, and pieces that are decoded at once.
-KEPT_CHARACTERS, DECODED = 1 << 16, 1 << 17
+#: Pieces that are decoded at once, and rows of lattices that are copied at once.
+DECODED, ROWS = 1 << 15, 1 << 14
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -95,11 +94,6 @@ class Lattices:
     starts: np.ndarray
     ends: np.ndarray
 
-    def and_(self, other: Lattices) -> Lattices:
-        """These lattices followed by others."""
-        joined = [np.concatenate([getattr(self, c), getattr(other, c)]) for c in ("symbols", "ids", "chance", "cumulated")]
-        return Lattices(*joined, *(np.concatenate([getattr(self, c), getattr(other, c) + len(self.symbols)]) for c in ("starts", "ends")))
-
 
 def lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
     symbols = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -258,7 +252,8 @@ def _open(own: Lattices, text: np.ndarray, word: np.ndarray, node: np.ndarray, l
     first = np.searchsorted(text, np.arange(n))
     before = logs[:-1] - logs[first[text]]
     place = np.arange(len(text)) - first[text]
-    others = _others(own.chance[node], length)
+    parts = range(0, len(node), ROWS)
+    others = np.concatenate([np.zeros(0), *(_others(own.chance[node[at : at + ROWS]], length[at : at + ROWS]) for at in parts)])
     with np.errstate(divide="ignore"):
         best = _bounded(before + np.log(others), score[text], _noise(keys[text], place, turn, 3))
     best[(others == 0) | (place < split[text])] = -np.inf
@@ -285,17 +280,13 @@ def _ids(own: Lattices, vocabulary: Vocabulary, text: np.ndarray, node: np.ndarr
 
 
 def _encode(batches: Iterator[pa.RecordBatch], column: str, vocabulary: Vocabulary, k: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    own, numbers = lattices([], vocabulary), {}
     for batch in pieces(batches, column, BLOCK_BYTES):
-        if len(own.symbols) > KEPT_CHARACTERS:
-            own, numbers = lattices([], vocabulary), {}
-        n, known, flat, first = batch.num_rows, len(numbers), [], [0]
+        n, numbers, flat, first = batch.num_rows, {}, [], [0]
         for text in batch.column(column).to_pylist():
             if text:
                 flat.extend([numbers.setdefault(w, len(numbers)) for w in WORD.findall(SPACE + text.replace(" ", SPACE))])
             first.append(len(flat))
-        if len(numbers) > known:
-            own = own.and_(lattices(list(islice(numbers, known, None)), vocabulary))
+        own = lattices(list(numbers), vocabulary)
         keys = batch.column("_key").to_numpy(zero_copy_only=False).view(np.uint64)
         *turns, (bound,) = sample(own, np.array(flat, np.int64), np.array(first), keys, k)
         ids, sizes, texts, logs, scores = [], [], [], [], []
