@@ -112,7 +112,7 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         own = features(batch.column("text"))
         found = [own.found[a:b].tobytes() for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(own.repeats, pa.int32()), pa.array(found, pa.binary())], ["grade", "repeats", "found"])
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("grade"), pa.array(own.repeats, pa.int32()), pa.array(found, pa.binary())], ["place", "grade", "repeats", "found"])
 
 
 def fit_grades(docs: DataFrame, grades: DataFrame, n_grades: int, id: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS) -> OrdinalModel:
@@ -124,8 +124,10 @@ def fit_grades(docs: DataFrame, grades: DataFrame, n_grades: int, id: str = "doc
     """
     chosen = grades.select(F.col(id).alias("id"), F.col("grade").cast("int").alias("grade")).where(F.col("id").isNotNull() & F.col("grade").between(0, n_grades - 1))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "grade").limit(rows)
-    rated = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("grade", "text")
-    found = rated.mapInArrow(_sample, "grade int, repeats int, found binary").toArrow()
+    rated = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("place"), "grade", "text")
+    # The order of the rows matters to the fit, so it must not depend on how they are spread over files and tasks.
+    found = rated.mapInArrow(_sample, "place long, grade int, repeats int, found binary").toArrow()
+    found = found.sort_by([(c, "ascending") for c in ("place", "grade", "repeats", "found")])
     own = [np.frombuffer(x, np.int32) for x in found["found"].to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int64)
     own = Features(np.concatenate([np.zeros(0, np.int32), *own]), first, found["repeats"].to_numpy())

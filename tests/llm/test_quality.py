@@ -24,6 +24,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert model.thresholds[0] <= model.thresholds[1]
     got = {r.doc_id: r for r in grade(docs, model).collect()}
     assert len(got) == 1603 and all(0 <= r.expected_grade <= 2 and 0 <= r.tail_probability <= 1 for r in got.values())
+    again = fit_grades(docs.repartition(7, F.hash("text")), labels.repartition(3), 3)
+    assert (again.weights == model.weights).all() and (again.thresholds == model.thresholds).all()
     assert np.mean([round(got[i].expected_grade) == level for i, _, level in rows[1000:]]) > 0.95
 
 
