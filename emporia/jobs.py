@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.plans import affinity, history, review_risk, unloaded
 from emporia.plans import analytics as A
 from emporia.plans import gold as G
 from emporia.plans import warehouse as W
@@ -20,6 +21,7 @@ from emporia.plans import profile as P
 from emporia.plans import quality as Q
 from emporia.plans import stages as S
 from emporia.plans.layers import Layers
+from emporia.plans.published import load, profile, show
 from emporia.sources import layers as LS
 from emporia.schemas import BATCH_COL
 
@@ -125,11 +127,23 @@ def _tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return t
 
 
-def warehouse_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Final fact after loading every batch date in order, with natural ids."""
+def warehouse_replay(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Final fact after loading every batch date in order, with natural ids.
+
+    With ``root``, the warehouse is published there, and a later call goes on
+    from the last published date.
+    """
+    if root:
+        return W.fact_with_ids(load(spark, S.replay(spark, raw_dir, root)))
     return W.fact_with_ids(_warehouse(spark, raw_dir))
 
 
+def warehouse_tables(spark: SparkSession, raw_dir: str, database: str = "default") -> DataFrame:
+    """Publish the warehouse as six named tables, and profile their columns."""
+    show(spark, _layers(spark, raw_dir).version, database)
+    return profile(spark, database)
+
+
 def surrogate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every surrogate key with its natural key and the batch that created it."""
     return W.key_table(_warehouse(spark, raw_dir))
@@ -181,9 +195,7 @@ def dedupe_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rule violations of every batch's merge; any row rejects the batch."""
-    layers = _layers(spark, raw_dir)
-    _, violations = W.acceptance(layers.gold.cleaned())
-    return violations
+    return _warehouse(spark, raw_dir).violations
 
 
 # ---- analytics --------------------------------------------------------------
@@ -401,7 +413,7 @@ def warehouse_load(spark: SparkSession, raw_dir: str, date=None) -> DataFrame:
 
 def refresh_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register the five analytics views over the warehouse; rows per view."""
-    return S.refresh_views(_tables(spark, raw_dir))
+    return S.refresh_views(spark, _layers(spark, raw_dir).version)
 
 
 def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAULT_FLOOR, fail: bool = False) -> DataFrame:
@@ -413,11 +425,9 @@ def daily_run(spark: SparkSession, raw_dir: str, date=None, floor: int = Q.DEFAU
 
 def batch_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every batch date with whether the replay kept it and its rule violations."""
-    layers = _layers(spark, raw_dir)
-    acc = layers.warehouse.acceptance
-    _, violations = W.acceptance(layers.gold.cleaned())
-    per_batch = violations.groupBy(BATCH_COL).agg(F.sum("violations").alias("violations"))
-    return acc.join(per_batch, BATCH_COL, "left").select(
+    wh = _warehouse(spark, raw_dir)
+    per_batch = wh.violations.groupBy(BATCH_COL).agg(F.sum("violations").alias("violations"))
+    return wh.acceptance.join(per_batch, BATCH_COL, "left").select(
         BATCH_COL, "accepted", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
     )
 
@@ -430,3 +440,26 @@ def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Persons per first-purchase month and how many order again in each later month."""
     return A.customer_cohort_retention(_tables(spark, raw_dir))
+
+
+def product_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products bought together, with how much more often than by chance."""
+    return affinity.product_affinity(_tables(spark, raw_dir))
+
+
+def dimension_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every value that the dimensions ever held, with its period."""
+    layers = _layers(spark, raw_dir)
+    return history.dimension_history(layers.gold, layers.warehouse.acceptance)
+
+
+def unloaded_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order items that were sent but aren't in the warehouse, with the step that stopped them."""
+    layers = _layers(spark, raw_dir)
+    return unloaded.unloaded_items(layers.silver("order"), layers.silver("order_item"), layers.gold, layers.warehouse)
+
+
+def low_review_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per delivered order: whether its review is low, and how likely that was."""
+    layers = _layers(spark, raw_dir)
+    return review_risk.low_review_risk(current_order_status(spark, raw_dir), layers.silver("order_item"), review_rollup(spark, raw_dir))

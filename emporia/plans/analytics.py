@@ -1,8 +1,8 @@
-"""Analytics views over the warehouse (fact with surrogate keys + dimensions).
+"""Reports over the warehouse (fact with surrogate keys + dimensions).
 
 All money is summed exactly as decimals and rounded once, half away from
-zero. Distinct counts are exact unless the view says otherwise. Dimension
-sides are broadcast only after a bounded size check.
+zero. Distinct counts are exact unless the report says otherwise. The five
+reports that are also stored as views are defined in ``views``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from emporia.functions.numeric import exact_mean, round_money
 from emporia.operators.dedupe import first_by
-from emporia.operators.ranking import global_rank, ntile_of_rank
+from emporia.plans import views as V
+from emporia.session import stored
 
 Tables = dict[str, DataFrame]
 
@@ -30,23 +31,7 @@ def _with_time(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 def monthly_revenue(t: Tables) -> DataFrame:
     """Delivered items by purchase month: orders, accounts, revenue, mean item value."""
-    fact = t["fact_order"].where(F.col("order_status") == "delivered")
-    joined = _with_time(fact, t["dim_time"])
-    agg = joined.groupBy("year", "month", "month_name").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_key").alias("unique_customers"),
-        F.sum(_revenue()).alias("_sum"),
-        F.count(_revenue()).alias("_n"),
-    )
-    return agg.select(
-        "year",
-        "month",
-        "month_name",
-        "total_orders",
-        "unique_customers",
-        round_money(F.col("_sum")).alias("gross_revenue"),
-        exact_mean(F.col("_sum"), F.col("_n"), 2, 2).alias("avg_order_value"),
-    ).orderBy("year", "month")
+    return V.over_tables(V.MONTHLY_REVENUE, t)
 
 
 #: Registers of a distinct-count sketch, as a power of two; its standard error is about 0.4%.
@@ -79,107 +64,32 @@ def monthly_revenue_approx(t: Tables) -> DataFrame:
 
 def sales_by_region(t: Tables) -> DataFrame:
     """Revenue, orders and accounts per customer location (state, city, coordinates)."""
-    loc = t["dim_location"].select("location_key", "state", "city", "avg_lat", "avg_lng")
-    fact = t["fact_order"]
-    joined = fact.join(loc, fact["customer_location_key"] == loc["location_key"], "inner")
-    agg = joined.groupBy("state", "city", "avg_lat", "avg_lng").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        round_money(F.sum(_revenue())).alias("total_revenue"),
-        F.count_distinct("customer_key").alias("unique_customers"),
-    )
-    return agg.orderBy(F.col("total_revenue").desc_nulls_first())
+    return V.over_tables(V.SALES_BY_REGION, t)
 
 
 def seller_performance(t: Tables) -> DataFrame:
     """Per seller and seller location: orders, price revenue, mean review, accounts."""
-    fact = t["fact_order"]
-    sel = t["dim_seller"].select("seller_key", "seller_id")
-    loc = t["dim_location"].select("location_key", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"))
-    joined = fact.join(sel, "seller_key", "inner").join(loc, fact["seller_location_key"] == loc["location_key"], "inner")
-    agg = joined.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        round_money(F.sum("price")).alias("total_revenue"),
-        F.sum("review_score").alias("_rs"),
-        F.count("review_score").alias("_rn"),
-        F.count_distinct("customer_key").alias("unique_customers"),
-    )
-    return agg.select(
-        "seller_id",
-        "seller_city",
-        "seller_state",
-        "total_orders",
-        "total_revenue",
-        exact_mean(F.col("_rs"), F.col("_rn"), 1, 2).alias("avg_review_score"),
-        "unique_customers",
-    )
+    return V.over_tables(V.SELLER_PERFORMANCE, t)
 
 
 def product_performance(t: Tables) -> DataFrame:
     """Per English category: items, price revenue, mean review, mean price."""
-    fact = t["fact_order"]
-    prod = t["dim_product"].select("product_key", "product_category_name_english")
-    joined = fact.join(prod, "product_key", "inner")
-    agg = joined.groupBy("product_category_name_english").agg(
-        F.count("order_item_sk").alias("total_items_sold"),
-        F.sum("price").alias("_ps"),
-        F.count("price").alias("_pn"),
-        F.sum("review_score").alias("_rs"),
-        F.count("review_score").alias("_rn"),
-    )
-    return agg.select(
-        F.coalesce("product_category_name_english", F.lit("unknown")).alias("category"),
-        "total_items_sold",
-        round_money(F.col("_ps")).alias("total_revenue"),
-        exact_mean(F.col("_rs"), F.col("_rn"), 1, 2).alias("avg_review_score"),
-        exact_mean(F.col("_ps"), F.col("_pn"), 2, 2).alias("avg_price"),
-    ).orderBy(F.col("total_revenue").desc_nulls_first())
+    return V.over_tables(V.PRODUCT_PERFORMANCE, t)
 
 
 def rfm_base(t: Tables) -> DataFrame:
     """Per person: latest purchase date, distinct orders, total spend."""
-    fact = t["fact_order"]
-    cust = t["dim_customer"].select("customer_key", "customer_unique_id")
-    joined = _with_time(fact.join(cust, "customer_key", "inner"), t["dim_time"])
-    return joined.groupBy("customer_unique_id").agg(
-        F.max("full_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        round_money(F.sum(_revenue())).alias("monetary"),
-    )
-
-
-def _today() -> dt.date:
-    return dt.date.today()
+    return V.over_tables(V.RFM_BASE, t)
 
 
 def customer_rfm(base: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Recency, frequency and monetary quintiles (1 is best) and the segment.
 
     Each score deals the persons, sorted by the metric and then by id, into
-    five tiles exactly as NTILE(5) does; the sort is a distributed global
-    rank, never a single-partition window. ``as_of`` only moves recency_days.
+    five tiles exactly as NTILE(5) does. ``as_of`` (default: today) only moves
+    recency_days. ``base`` is stored first, as it is read several times.
     """
-    as_of = as_of or _today()
-    base = base.withColumn("recency_days", F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_order_date")))
-    n = base.count()
-    # Ranks do not depend on as_of: sorting by last_order_date descending is
-    # sorting by recency ascending.
-    ranked = global_rank(base, [F.col("last_order_date").desc_nulls_last(), F.col("customer_unique_id").asc_nulls_last()], "_rr")
-    ranked = global_rank(ranked, [F.col("frequency").desc_nulls_last(), F.col("customer_unique_id").asc_nulls_last()], "_fr")
-    ranked = global_rank(ranked, [F.col("monetary").desc_nulls_last(), F.col("customer_unique_id").asc_nulls_last()], "_mr")
-    total = F.lit(n)
-    scored = ranked.select(
-        "customer_unique_id",
-        "last_order_date",
-        F.col("recency_days").cast("int").alias("recency_days"),
-        "frequency",
-        "monetary",
-        ntile_of_rank(F.col("_rr") - 1, total, 5).alias("r_score"),
-        ntile_of_rank(F.col("_fr") - 1, total, 5).alias("f_score"),
-        ntile_of_rank(F.col("_mr") - 1, total, 5).alias("m_score"),
-    )
-    return scored.withColumn(
-        "rfm_segment", F.concat_ws("", *[F.col(c).cast("string") for c in ["r_score", "f_score", "m_score"]])
-    )
+    return V.over_tables(V.CUSTOMER_RFM, {"persons": stored(base)}, as_of)
 
 
 def rfm_segment_counts(rfm: DataFrame) -> DataFrame:

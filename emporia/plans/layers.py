@@ -1,26 +1,30 @@
 """Layer builders over a raw folder, shared by the jobs.
 
 A :class:`Layers` object reads the raw entities of one folder once and
-builds silver, gold and the replayed warehouse lazily. The warehouse is
-materialized in the shared checkpoint folder, as a published warehouse
-would be, so the analytics read it instead of recomputing the merge.
+builds silver, gold and the replayed warehouse lazily. Gold and the warehouse
+are stored as Parquet in the shared checkpoint folder, so that later steps
+read only the columns they need instead of recomputing them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.plans import gold as G
+from emporia.plans.published import Version, load, publish
 from emporia.plans.silver import silver
 from emporia.plans.warehouse import GoldBatches, Warehouse, build_warehouse
 from emporia.schemas import BATCH_COL, ENTITY_ORDER
-from emporia.session import materialize
-from emporia.sources.raw import read_raw_batches
+from emporia.session import stored
+from emporia.sources.layers import new_folder, state_of
+from emporia.sources.raw import raw_path, read_raw_batches
 
-_CACHE: dict[tuple[str, str], Layers] = {}
+_CACHE: dict[tuple[str, str], tuple[list, Layers]] = {}
 
 
 class Layers:
@@ -35,11 +39,20 @@ class Layers:
     @classmethod
     def of(cls, spark: SparkSession, raw_dir: str) -> Layers:
         """Shared builder per session and folder, so one job's warehouse
-        serves the next."""
+        serves the next until the folder's files change."""
         key = (spark.sparkContext.applicationId, raw_dir)
-        if key not in _CACHE:
-            _CACHE[key] = cls(spark, raw_dir)
-        return _CACHE[key]
+        state = [state_of(spark, raw_path(raw_dir, entity)) for entity in ENTITY_ORDER]
+        if key not in _CACHE or _CACHE[key][0] != state:
+            _CACHE[key] = (state, cls(spark, raw_dir))
+        return _CACHE[key][1]
+
+    @classmethod
+    def between(cls, spark: SparkSession, raw_dir: str, after: dt.date | None, until: dt.date) -> Layers:
+        """Only the batches after one date and up to another."""
+        dates = F.col(BATCH_COL) <= F.lit(until)
+        if after:
+            dates &= F.col(BATCH_COL) > F.lit(after)
+        return cls(spark, raw_dir, reader=lambda entity: read_raw_batches(spark, raw_dir, entity).where(dates))
 
     def raw(self, entity: str) -> DataFrame:
         if self.reader is not None:
@@ -88,16 +101,21 @@ class Layers:
 
     @cached_property
     def gold(self) -> GoldBatches:
-        """Gold tables of all batches, materialized once."""
-        dims = {
-            name: materialize(self.gold_table(name))
-            for name in ["dim_location", "dim_customer", "dim_seller", "dim_product", "dim_time"]
-        }
-        return GoldBatches(dims=dims, fact_order=materialize(self.fact_order()), batches=materialize(self.batches))
+        """Gold tables of all batches, stored once."""
+        dims = {name: stored(self.gold_table(name)) for name in ["dim_location", "dim_customer", "dim_seller", "dim_product", "dim_time"]}
+        return GoldBatches(dims=dims, fact_order=stored(self.fact_order()), batches=stored(self.batches))
 
     @cached_property
-    def warehouse(self) -> Warehouse:
+    def _replayed(self) -> tuple[Version, Warehouse]:
         wh = build_warehouse(self.gold)
-        # The fact and the keys are already checkpointed by the build.
-        tables = {name: (df if name == "fact_order" else materialize(df)) for name, df in wh.tables.items()}
-        return Warehouse(tables=tables, acceptance=wh.acceptance, keys=wh.keys, resolved=wh.resolved)
+        version = publish(wh, new_folder(self.spark, "warehouse"), self.gold.batches.agg(F.max(BATCH_COL)).first()[0])
+        return version, replace(load(self.spark, version), violations=wh.violations)
+
+    @property
+    def version(self) -> Version:
+        """The replayed warehouse as published."""
+        return self._replayed[0]
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return self._replayed[1]

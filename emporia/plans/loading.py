@@ -53,17 +53,6 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
 }
 
 
-def create_warehouse_tables(spark: SparkSession, location: str, database: str = "default") -> list[str]:
-    """Create the six warehouse tables as Parquet tables in the catalog if
-    absent (``CREATE TABLE IF NOT EXISTS``), each under ``location``."""
-    names = []
-    for name, schema in WAREHOUSE_SCHEMAS.items():
-        full = f"{database}.{name}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({schema}) USING parquet LOCATION '{location.rstrip('/')}/{name}'")
-        names.append(full)
-    return names
-
-
 def empty_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
     """The six warehouse tables with no rows."""
     return {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}

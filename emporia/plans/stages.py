@@ -11,23 +11,26 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import time
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from emporia.plans import analytics as A
 from emporia.plans import quality as Q
+from emporia.plans import views as V
 from emporia.plans.gold import FACT_COLUMNS
 from emporia.plans.layers import Layers
 from emporia.plans.loading import LoadResult, load_batch
 from emporia.plans.profile import cast_reject_report, lineage_stamp
+from emporia.plans.published import Version, last_before, load, publish, replace_views, show, versions
 from emporia.plans.silver import cast_rejects, conform
 from emporia.plans.warehouse import GoldBatches, build_warehouse, fact_with_keys
 from emporia.schemas import BATCH_COL, ENTITIES, ENTITY_ORDER, RAW_BATCH_COL, WAREHOUSE_TABLES, resolve_entities
-from emporia.session import materialize
-from emporia.sources.layers import read_layer, replace_snapshot, validate_date, write_batches
+from emporia.session import materialize, stored
+from emporia.sources.csv import read_csv_batches
+from emporia.sources.layers import dates_of, exists, read_layer, replace_snapshot, validate_date, write_batches
 from emporia.sources.raw import raw_path, read_raw_batches
 
 log = logging.getLogger("emporia")
@@ -44,51 +47,76 @@ def _union(frames: list[DataFrame], schema: str, spark: SparkSession) -> DataFra
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# ---- bronze ------------------------------------------------------------------
 
 
-# ---- bronze ------------------------------------------------------------------
+Reader = Callable[[str], DataFrame | None]
 
 
-def bronze_ingest(
-    spark: SparkSession, raw_dir: str, bronze_root: str, dates=None, only: list[str] | str | None = None
-) -> DataFrame:
-    """Copy raw batches into bronze: all text, lineage stamped, one partition
-    per date. Unknown entity names fail before any write; a missing entity
-    is skipped with a warning. Returns (entity, batch_ingest_date, rows_written).
-    """
+def _ingest(spark: SparkSession, read: Reader, bronze_root: str, dates, only: list[str] | str | None) -> dict[str, DataFrame]:
+    """Write the batches that ``read(entity)`` returns (None: nothing there) into bronze; returns the partitions written, read back."""
     names = [n.strip().removeprefix("shop_") for n in (only.split(",") if isinstance(only, str) else only or ENTITY_ORDER)]
     unknown = [n for n in names if n not in ENTITIES]
     if unknown:
         raise ValueError(f"unknown entities: {unknown}")
-    date_list = [validate_date(d) for d in dates] if dates is not None else None
-    stamp = F.current_timestamp()
-    results = []
+    wanted = None if dates is None else [dt.date.fromisoformat(validate_date(d)) for d in dates]
+    stamp, written = F.current_timestamp(), {}
     for entity in names:
-        path = raw_path(raw_dir, entity)
-        if not _exists(spark, path):
+        raw = read(entity)
+        if raw is None:
             log.warning("no raw data for %s; skipped", entity)
             continue
-        raw = spark.read.parquet(path)
-        if date_list is not None:
-            raw = raw.where(F.col(RAW_BATCH_COL).isin([F.lit(d).cast("date") for d in date_list]))
-        text = raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns if c != RAW_BATCH_COL], RAW_BATCH_COL)
-        stamped = materialize(lineage_stamp(text, stamp))
-        if stamped.isEmpty():
-            log.warning("no %s rows for the requested dates; skipped", entity)
-            continue
-        counts = stamped.groupBy(B).agg(F.count("*").alias("rows_written")).select(F.lit(entity).alias("entity"), B, "rows_written")
-        written = {r[0] for r in counts.select(B).collect()}
-        if date_list is not None:
-            for d in date_list:
-                if dt.date.fromisoformat(d) not in written:
-                    log.warning("no %s rows on %s; partition left as it was", entity, d)
-        write_batches(stamped, os.path.join(bronze_root, entity))
-        results.append(counts)
-    return _union(results, "entity string, batch_ingest_date date, rows_written bigint", spark)
+        if wanted is not None:
+            raw = raw.where(F.col(B).isin(wanted))
+        found = dates_of(raw)
+        for d in set(wanted or []).difference(found):
+            log.warning("no %s rows on %s; partition left as it was", entity, d)
+        if found:
+            text = [F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns if c != B]
+            stamped = lineage_stamp(raw.select(*text, B), stamp)
+            written[entity] = _replace(stamped, os.path.join(bronze_root, entity), found)
+    return written
+
+
+def _replace(rows: DataFrame, folder: str, dates: list[dt.date], empty_dates=()) -> DataFrame:
+    """Write batches into a layer, and read those of ``dates`` back."""
+    write_batches(rows, folder, empty_dates)
+    return read_layer(rows.sparkSession, folder, rows.schema).where(F.col(B).isin(dates))
+
+
+def bronze_ingest(spark: SparkSession, raw_dir: str, bronze_root: str, dates=None, only: list[str] | str | None = None) -> DataFrame:
+    """Copy raw batches into bronze: all text, lineage stamped, one partition
+    per date. Unknown entity names fail before any write; a missing entity
+    is skipped with a warning. Returns (entity, batch_ingest_date, rows_written).
+    """
+    read = lambda entity: read_raw_batches(spark, raw_dir, entity) if exists(spark, raw_path(raw_dir, entity)) else None
+    counts = [
+        rows.groupBy(B).agg(F.count("*").alias("rows_written")).select(F.lit(entity).alias("entity"), B, "rows_written")
+        for entity, rows in _ingest(spark, read, bronze_root, dates, only).items()
+    ]
+    return _union(counts, "entity string, batch_ingest_date date, rows_written bigint", spark)
+
+
+def csv_to_bronze(spark: SparkSession, csv_root: str, bronze_root: str, dates=None, only: list[str] | str | None = None) -> DataFrame:
+    """``bronze_ingest`` from CSV batch folders, ``<csv_root>/<entity>/ingestion_date=yyyy-MM-dd``.
+
+    Returns control totals of each partition, counted after it was written:
+    ``rows_written``, ``filled_cells`` (CSV cells that are not empty) and
+    ``characters`` (code points in them). They are the same however a batch is
+    spread over files, and can be held against the sender's own.
+    """
+
+    def read(entity: str) -> DataFrame | None:
+        folder = os.path.join(csv_root, entity)
+        return read_csv_batches(spark, folder, ENTITIES[entity].line_breaks) if exists(spark, folder) else None
+
+    totals = []
+    for entity, rows in _ingest(spark, read, bronze_root, dates, only).items():
+        sizes = [F.coalesce(F.char_length(f"`{c}`"), F.lit(0)) for c in rows.columns if c not in (B, "processed_at")]
+        filled, characters = reduce(Column.__add__, [(n > 0).cast("long") for n in sizes]), reduce(Column.__add__, [n.cast("long") for n in sizes])
+        counted = rows.groupBy(B).agg(F.count("*").alias("rows_written"), F.sum(filled).alias("filled_cells"), F.sum(characters).alias("characters"))
+        totals.append(counted.select(F.lit(entity).alias("entity"), "*"))
+    return _union(totals, "entity string, batch_ingest_date date, rows_written bigint, filled_cells bigint, characters bigint", spark)
 
 
 # ---- silver ------------------------------------------------------------------
@@ -99,7 +127,7 @@ def silver_batch(
 ) -> DataFrame:
     """Type bronze batches into silver by the entity specs.
 
-    Rejected raw values are written beside silver (``_rejects/<entity>``).
+    Rejected raw values are written beside silver (``rejects/<entity>``).
     The first entity that fails stops the job. Returns (entity,
     batch_ingest_date, rows_written, cast_failures).
     """
@@ -121,16 +149,14 @@ def silver_batch(
         if bronze.isEmpty():
             log.warning("no bronze rows for %s on the requested dates; skipped", entity)
             continue
-        typed = conform(bronze, ENTITIES[entity]).withColumn("processed_at", stamp)
-        typed = materialize(typed)
-        write_batches(typed, os.path.join(silver_root, entity))
+        found = dates_of(bronze)
+        typed = _replace(conform(bronze, ENTITIES[entity]).withColumn("processed_at", stamp), os.path.join(silver_root, entity), found)
         rejects = cast_rejects(bronze, entity)
         failures = None
         if rejects is not None:
-            rejects = materialize(rejects)
-            folder = os.path.join(silver_root, "_rejects", entity)
-            write_batches(rejects, folder, _dates_in_both(bronze, spark, folder))
-            failures = rejects.groupBy(B).agg(F.count("*").alias("cast_failures"))
+            # The name must not start with an underscore, or Spark would take the folder for a hidden one.
+            folder = os.path.join(silver_root, "rejects", entity)
+            failures = _replace(rejects, folder, found, _dates_in_both(bronze, spark, folder)).groupBy(B).agg(F.count("*").alias("cast_failures"))
         counts = typed.groupBy(B).agg(F.count("*").alias("rows_written"))
         if failures is not None:
             counts = counts.join(failures, B, "left")
@@ -172,7 +198,7 @@ def gold_batch(layers: Layers, gold_root: str, only: list[str] | str | None = No
     latest = batches.agg(F.max(B)).collect()[0][0]
     results = []
     for name in names:
-        table = materialize(layers.gold_table(name))
+        table = stored(layers.gold_table(name))
         replace_snapshot(table.where(F.col(B) == F.lit(latest)).drop(B), os.path.join(gold_root, name))
         counts = table.groupBy(B).agg(F.count("*").alias("n"))
         per_date = batches.join(counts, B, "left").select(
@@ -226,30 +252,48 @@ def load_report(result: LoadResult) -> DataFrame:
 
 # ---- views -------------------------------------------------------------------
 
-VIEW_NAMES = ["monthly_revenue", "sales_by_region", "seller_performance", "product_performance", "customer_rfm"]
-
 
-def refresh_views(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
-    """Register the five analytics views over ``tables``, all or none.
+def refresh_views(spark: SparkSession, version: Version, database: str = "default", as_of=None) -> DataFrame:
+    """Show a published warehouse under its six names, and define the five
+    analytics views over them, all or none.
 
-    Every view is built (and analysed) first; only then are all five
-    registered, replacing the old definitions. Returns (view_name,
-    view_rows) read right after the refresh.
+    No rows are stored: a view reads what the names stand for when it is
+    queried, so it also follows later loads. Returns (view_name, view_rows)
+    read right after the refresh.
     """
-    spark = tables["fact_order"].sparkSession
-    built = {
-        "monthly_revenue": A.monthly_revenue(tables),
-        "sales_by_region": A.sales_by_region(tables),
-        "seller_performance": A.seller_performance(tables),
-        "product_performance": A.product_performance(tables),
-        "customer_rfm": A.customer_rfm(A.rfm_base(tables), as_of),
-    }
-    for name in VIEW_NAMES:
-        built[name].createOrReplaceTempView(name)
-    rows = [(name, spark.table(name).count()) for name in VIEW_NAMES]
+    show(spark, version, database)
+    replace_views(spark, {f"{database}.{name}": V.over_names(text, database, as_of) for name, text in V.VIEWS.items()})
+    rows = [(name, spark.table(f"{database}.{name}").count()) for name in V.VIEWS]
     return spark.createDataFrame(rows, "view_name string, view_rows bigint")
 
 
+# ---- replay ------------------------------------------------------------------
+
+
+def replay(spark: SparkSession, raw_dir: str, root: str, every: int | None = None) -> Version:
+    """Load all batch dates in order into the warehouse under ``root``.
+
+    Every ``every`` dates (default: once, at the end) a version is published. A
+    replay that was stopped goes on from the last one, provided that the raw
+    tables still hold as many rows for its dates as then; otherwise it starts anew.
+    """
+    counts = [read_raw_batches(spark, raw_dir, entity).groupBy(B).agg(F.count("*").alias("n")) for entity in ENTITY_ORDER]
+    rows = dict(reduce(DataFrame.unionByName, counts).groupBy(B).agg(F.sum("n")).collect())
+    covered = lambda day: sum(n for d, n in rows.items() if d <= day)
+    prior = last_before(spark, root)
+    if prior and prior.covered_rows != covered(prior.through):
+        log.warning("raw rows up to %s have changed since they were loaded; starting anew", prior.through)
+        prior = None
+    left = sorted(d for d in rows if prior is None or d > prior.through)
+    for at in range(0, len(left), every or len(left) or 1):
+        until = left[at : at + (every or len(left))][-1]
+        batches = Layers.between(spark, raw_dir, prior and prior.through, until)
+        prior = publish(build_warehouse(batches.gold, prior and load(spark, prior)), root, until, prior, covered(until))
+    if prior is None:
+        raise ValueError(f"no batches in {raw_dir}")
+    return prior
+
+
 # ---- daily run ------------------------------------------------------------------
 
 
@@ -267,93 +311,51 @@ def _bronze_reader(spark: SparkSession, bronze_root: str, day: dt.date):
     return read
 
 
-def published_versions(spark: SparkSession, warehouse_root: str) -> dict[dt.date, str]:
-    """Folder of each published batch date's latest complete version (a few
-    per date, so the listing is bounded by the calendar)."""
-    jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(warehouse_root, "batch=*/version=*/_done")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
-    folders = sorted(status.getPath().getParent().toString() for status in found)
-    return {dt.date.fromisoformat(f.split("/")[-2].removeprefix("batch=")): f for f in folders}
-
-
-def published_dates(spark: SparkSession, warehouse_root: str) -> list[dt.date]:
-    return sorted(published_versions(spark, warehouse_root))
-
-
-def publish_state(wh, warehouse_root: str, day: str) -> str:
-    """Write the merged warehouse as a new version of ``day`` and mark it done
-    last. Nothing is overwritten, so readers never see a half-written version;
-    they follow the newest published day, also after an older one is rerun."""
-    from emporia.streaming.warehouse import save_state
-
-    folder = os.path.join(warehouse_root, f"batch={day}", f"version={time.time_ns()}")
-    save_state(wh, folder)
-    spark = wh.tables["fact_order"].sparkSession
-    spark.createDataFrame([("done",)], "value string").coalesce(1).write.text(os.path.join(folder, "_done"))
-    return folder
-
-
-def read_published(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """The current published warehouse tables, fact with surrogate keys."""
-    from emporia.streaming.warehouse import load_state
-
-    versions = published_versions(spark, warehouse_root)
-    return warehouse_tables(load_state(spark, versions[max(versions)]))
-
-
-def prior_state(spark: SparkSession, raw_dir: str, warehouse_root: str, day: dt.date):
-    """The warehouse of all raw dates before ``day``: the latest version
-    published before it, with the dates since then (never run, or not
-    published) merged onto it; without a version, the replay of all."""
-    from emporia.streaming.warehouse import load_state
-
-    versions = published_versions(spark, warehouse_root)
-    last = max((d for d in versions if d < day), default=None)
-    if last is None:
-        return build_warehouse(gold_before(Layers.of(spark, raw_dir).gold, day))
-    state = load_state(spark, versions[last])
-    between = (F.col(B) > F.lit(last)) & (F.col(B) < F.lit(day))
-    skipped = Layers(spark, raw_dir, reader=lambda entity: read_raw_batches(spark, raw_dir, entity).where(between))
-    return state if skipped.batches.isEmpty() else build_warehouse(skipped.gold, state)
-
-
 def daily_run(
-    spark: SparkSession, raw_dir: str, root: str, date: str | dt.date, floor: int = Q.DEFAULT_FLOOR, fail: bool = False
+    spark: SparkSession, raw_dir: str, root: str, date: str | dt.date, floor: int = Q.DEFAULT_FLOOR, fail: bool = False, database: str = "default"
 ) -> DataFrame:
     """One scheduled day: bronze, silver and gold of ``date``, the merge onto
     the warehouse published before it, all checks, then publish and refresh
     views only if the batch is accepted and every check passes.
 
-    The day's raw rows are read from bronze; earlier days come from the
-    published warehouse, and from the raw tables if they are not in it yet.
+    The day's raw rows are read from bronze. Dates since the version that the
+    merge starts from, which were never run or not published, are merged first
+    from the raw tables. If later dates are published already (the day is run
+    again), they are merged once more onto the result, so that readers see the
+    day's corrections too.
+
     Returns the 17 check rows with ``published``; with ``fail`` raise
-    ChecksFailed if any check fails. Safe to rerun, also after a stop: every
-    write concerns ``date`` only, and the merge starts from the dates before it.
+    ChecksFailed if any check fails. Safe to rerun, also after a stop: the merge
+    starts from the dates before ``date``, and nothing published is overwritten.
     """
     day = validate_date(date)
     d = dt.date.fromisoformat(day)
-    bronze_root = os.path.join(root, "bronze")
+    bronze_root, store = os.path.join(root, "bronze"), os.path.join(root, "warehouse")
     bronze_ingest(spark, raw_dir, bronze_root, dates=[day])
     silver_batch(spark, bronze_root, os.path.join(root, "silver"), dates=[day])
     today = Layers(spark, root, reader=_bronze_reader(spark, bronze_root, d))
-    gold = today.gold
-    for name, df in {**gold.dims, "fact_order": gold.fact_order}.items():
+    for name, df in {**today.gold.dims, "fact_order": today.gold.fact_order}.items():
         replace_snapshot(df.drop(B), os.path.join(root, "gold", name))
-    warehouse_root = os.path.join(root, "warehouse")
-    merged = build_warehouse(gold, prior_state(spark, raw_dir, warehouse_root, d))
-    verdict = merged.acceptance.where(F.col(B) == F.lit(d)).select("accepted").collect()
-    accepted = all(r[0] for r in verdict)
-    tables = {k: materialize(v) for k, v in warehouse_tables(merged).items()}
+
+    furthest = max((v.through for v in versions(spark, store) if v.through), default=d)
+    base = last_before(spark, store, d)
+    before = Layers.between(spark, raw_dir, base and base.through, d - dt.timedelta(days=1))
+    if not before.batches.isEmpty():
+        base = publish(build_warehouse(before.gold, base and load(spark, base)), store, d - dt.timedelta(days=1), base)
+    merged = build_warehouse(today.gold, base and load(spark, base))
+    accepted = merged.acceptance.where((F.col(B) == F.lit(d)) & ~F.col("accepted")).isEmpty()
+    tables = warehouse_tables(merged)
     checks = Q.all_results(lambda name: tables[name], floor)
     published = accepted and all(r[2] for r in checks)
     if published:
-        publish_state(merged, warehouse_root, day)
-        refresh_views(read_published(spark, warehouse_root))
+        version = publish(merged, store, d, base)
+        if furthest > d:
+            later = Layers.between(spark, raw_dir, d, furthest)
+            version = publish(build_warehouse(later.gold, load(spark, version)), store, furthest, version)
+        refresh_views(spark, version, database)
     if fail:
         Q.gate(checks)
-    rows = [(*r, published) for r in checks]
-    return spark.createDataFrame(rows, "check_name string, observed bigint, passed boolean, published boolean")
+    return spark.createDataFrame([(*r, published) for r in checks], "check_name string, observed bigint, passed boolean, published boolean")
 
 
 def cast_reject_reports(spark: SparkSession, raw_dir: str) -> DataFrame:

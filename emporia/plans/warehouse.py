@@ -46,6 +46,9 @@ from emporia.session import materialize
 
 B = BATCH_COL
 
+#: The purchase month (yyyyMM, 0 without a date) of a fact row. It is fixed by an item's first load.
+MONTH = "order_month"
+
 DIM_VALUES: dict[str, tuple[str, list[str], str | None]] = {
     "dim_location": ("zip_code_prefix", ["city", "state", "avg_lat", "avg_lng"], "location_key"),
     "dim_customer": ("customer_id", ["customer_unique_id", "zip_code_prefix"], "customer_key"),
@@ -157,7 +160,9 @@ class Warehouse:
     tables: dict[str, DataFrame]
     acceptance: DataFrame  # batch_ingest_date, accepted
     keys: dict[str, DataFrame] = field(default_factory=dict)  # id, key, first_batch
-    resolved: DataFrame | None = None  # deduped accepted fact with natural ids
+    violations: DataFrame | None = None  # of the batches merged last
+    changes: DataFrame | None = None  # the fact's months that the last merge rewrote; None for all
+    loaded: DataFrame | None = None  # the rows that the last merge loaded, one per batch and item, with surrogate keys
 
 
 # --------------------------------------------------------------------------
@@ -234,6 +239,12 @@ def _resolve_known(rows: DataFrame, id_col: str, pres: DataFrame, first_accepted
     return out.withColumn(flag, known).drop(f"{flag}_pid", f"{flag}_pb", f"{flag}_here", f"{flag}_fid", f"{flag}_first")
 
 
+def known_ids(rows: DataFrame, id_col: str, gold: GoldBatches, wh: Warehouse, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: whether a required id is in its dimension when the row's batch loads."""
+    table = next(t for c, t, _, _ in FACT_LOOKUPS if c == id_col)
+    return _resolve_known(rows, id_col, presence(gold, table), wh.keys[table], flag)
+
+
 def _first_accepted(pres: DataFrame, accepted: DataFrame) -> DataFrame:
     return pres.join(accepted, B, "left_semi").groupBy("_id").agg(F.min(B).alias("_first"))
 
@@ -403,10 +414,8 @@ def resolve_accepted(gold: GoldBatches, accepted: DataFrame, keys: dict[str, Dat
     seller drops the row; an unknown zip gives a NULL location key.
     """
     rows = gold.fact_order.join(accepted, B, "left_semi")
-    sized = {table: keys[table] for table in {t for _, t, _, _ in FACT_LOOKUPS}}
     for id_col, table, key_name, required in FACT_LOOKUPS:
-        # Small key tables are broadcast, so the fact is not reshuffled per lookup.
-        k = sized[table].select(F.col("_id").alias(f"_{key_name}_id"), F.col(keys_name(table)).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f"))
+        k = keys[table].select(F.col("_id").alias(f"_{key_name}_id"), F.col(keys_name(table)).alias(f"_{key_name}_k"), F.col("_first").alias(f"_{key_name}_f"))
         rows = rows.join(k, rows[id_col] == k[f"_{key_name}_id"], "inner" if required else "left")
         known = F.col(f"_{key_name}_f") <= F.col(B)
         if required:
@@ -432,7 +441,8 @@ UPDATABLE_NATURAL = ["customer_zip_code_prefix", "seller_zip_code_prefix"]
 
 def merged_fact(deduped: DataFrame) -> DataFrame:
     """Per item: frozen columns of its first accepted batch, updatable
-    measures of its latest one. Natural ids ride along for reporting."""
+    measures of its latest one. Natural ids ride along for reporting. Items
+    that had a surrogate key keep it."""
     frozen = F.struct(*FACT_FROZEN, *FROZEN_NATURAL)
     latest = F.struct(
         *FACT_UPDATABLE,
@@ -444,10 +454,12 @@ def merged_fact(deduped: DataFrame) -> DataFrame:
         F.min_by(frozen, F.col(B)).alias("_f"),
         F.max_by(latest, F.col(B)).alias("_l"),
         F.min_by(F.col("created_at"), F.col(B)).alias("created_at"),
+        F.max("order_item_sk").alias("order_item_sk"),
     )
     return agg.select(
         "order_id",
         "order_item_id",
+        "order_item_sk",
         "_first",
         "created_at",
         *[F.col(f"_f.{c}").alias(c) for c in FACT_FROZEN + FROZEN_NATURAL],
@@ -455,6 +467,9 @@ def merged_fact(deduped: DataFrame) -> DataFrame:
     )
 
 
+#: New items get their surrogate keys in this order.
+FACT_ORDER = ["_first", "order_id", "order_item_id"]
+
 FACT_TABLE_COLUMNS = ["order_item_sk"] + RESOLVED_COLUMNS + ["created_at"]
 
 
@@ -466,7 +481,7 @@ def build_warehouse(gold: GoldBatches, prior: Warehouse | None = None) -> Wareho
     batches together, without recomputing the older ones.
     """
     gold = gold.cleaned()
-    acc, _ = acceptance(gold, prior)
+    acc, violations = acceptance(gold, prior)
     accepted = F.broadcast(acc.where("accepted").select(B))
     keys: dict[str, DataFrame] = {}
     tables: dict[str, DataFrame] = {}
@@ -476,30 +491,35 @@ def build_warehouse(gold: GoldBatches, prior: Warehouse | None = None) -> Wareho
         if key_name:
             keys[table] = assign_keys(presence(gold, table), accepted, key_name, prior_keys)
         tables[table] = merged_dimension(gold, table, accepted, keys.get(table), prior.tables[table] if prior else None)
-    deduped = dedupe(resolve_accepted(gold, accepted, keys))
-    if prior is not None:
-        old = prior.tables["fact_order"].select(
-            "order_id", "order_item_id", *FACT_FROZEN, *FROZEN_NATURAL, *FACT_UPDATABLE, *UPDATABLE_NATURAL,
-            F.col("_first").alias(B), "created_at",
-        )
-        deduped = deduped.withColumn("created_at", F.current_timestamp()).unionByName(old, allowMissingColumns=True)
-    else:
-        deduped = deduped.withColumn("created_at", F.current_timestamp())
-    merged = merged_fact(deduped)
+    deduped = dedupe(resolve_accepted(gold, accepted, keys)).withColumns({"created_at": F.current_timestamp(), "order_item_sk": F.lit(None).cast("long")})
     if prior is None:
-        fact = global_rank(merged, ["_first", "order_id", "order_item_id"], rank_col="order_item_sk")
-    else:
-        prior_fact = prior.tables["fact_order"]
-        sk = prior_fact.select("order_id", "order_item_id", "order_item_sk")
-        with_sk = merged.join(sk, ["order_id", "order_item_id"], "left")
-        top = prior_fact.agg(F.max("order_item_sk")).collect()[0][0] or 0
-        new = global_rank(with_sk.where(F.col("order_item_sk").isNull()).drop("order_item_sk"), ["_first", "order_id", "order_item_id"], rank_col="_r")
-        new = new.withColumn("order_item_sk", F.col("_r") + F.lit(top)).drop("_r")
-        fact = with_sk.where(F.col("order_item_sk").isNotNull()).unionByName(new)
-    tables["fact_order"] = materialize(fact)
-    if prior is not None:
-        acc = prior.acceptance.unionByName(acc)
-    return Warehouse(tables=tables, acceptance=acc, keys=keys, resolved=tables["fact_order"])
+        fact = global_rank(merged_fact(deduped).drop("order_item_sk"), FACT_ORDER, rank_col="order_item_sk")
+        tables["fact_order"] = materialize(fact.withColumn(MONTH, _month()))
+        return Warehouse(tables, acc, keys, violations, loaded=deduped)
+
+    deduped, old = materialize(deduped), prior.tables["fact_order"]
+    months = touched_months(deduped, old)
+    kept = ["order_id", "order_item_id", "order_item_sk", *FACT_FROZEN, *FROZEN_NATURAL, *FACT_UPDATABLE, *UPDATABLE_NATURAL, "created_at"]
+    merged = materialize(merged_fact(deduped.unionByName(old.where(F.col(MONTH).isin(months)).select(*kept, F.col("_first").alias(B)), allowMissingColumns=True)))
+    new = global_rank(merged.where("order_item_sk IS NULL"), FACT_ORDER, rank_col="_r")
+    new = new.withColumn("order_item_sk", F.col("_r") + F.lit(old.agg(F.max("order_item_sk")).first()[0] or 0)).drop("_r")
+    changes = merged.where("order_item_sk IS NOT NULL").unionByName(new).withColumn(MONTH, _month())
+    tables["fact_order"] = old.where(~F.col(MONTH).isin(months)).unionByName(changes)
+    return Warehouse(tables, prior.acceptance.unionByName(acc), keys, violations, changes, deduped)
+
+
+def _month() -> Column:
+    return F.coalesce(F.floor(F.col("order_date_key") / 100).cast("int"), F.lit(0))
+
+
+def touched_months(new: DataFrame, old: DataFrame) -> list[int]:
+    """Months of the fact that a merge of the rows ``new`` may change: their own, and those under which known items are kept.
+
+    Only ids and months of the old fact are read, and only months (bounded by the calendar) reach the driver.
+    """
+    items = new.select(F.col("order_id").alias("_oid"), F.col("order_item_id").alias("_iid")).distinct()
+    known = _item_match(old.select("order_id", "order_item_id", MONTH), items, "left_semi").select(MONTH)
+    return sorted(r[0] for r in known.unionByName(new.select(_month().alias(MONTH))).distinct().collect())
 
 
 def fact_with_keys(wh: Warehouse) -> DataFrame:

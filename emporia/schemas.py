@@ -19,6 +19,7 @@ class EntitySpec:
     name: str
     columns: tuple[tuple[str, str, str | None], ...]
     distinct: bool = False
+    line_breaks: bool = False  # texts may hold line breaks, so CSV files can't be split
 
     @property
     def raw_table(self) -> str:
@@ -86,6 +87,7 @@ ENTITIES: dict[str, EntitySpec] = {
                 ("review_creation_date", "review_creation_date", "time"),
                 ("review_answer_timestamp", "review_answer_timestamp", "time"),
             ),
+            line_breaks=True,
         ),
         EntitySpec(
             "customer",

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.schemas import BATCH_COL
 from emporia.session import checkpoint_dir
@@ -48,7 +49,7 @@ def write_batches(df: DataFrame, root: str, empty_dates=()) -> None:
     # dates to keep, so it is written directly, without staging each
     # partition for replacement.
     writer = df.hint("rebalance", BATCH_COL).write.partitionBy(BATCH_COL)
-    if _exists(df.sparkSession, root):
+    if exists(df.sparkSession, root):
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(root)
     else:
         writer.mode("errorifexists").parquet(root)
@@ -59,12 +60,23 @@ def write_batches(df: DataFrame, root: str, empty_dates=()) -> None:
                 write_partition(df.limit(0), root, d)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there, in whatever store Spark reads it from."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and last change of a file or folder, to tell whether it is still the same; zeros if there is none."""
+    if not exists(spark, path):
+        return 0, 0, 0
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = store.getContentSummary(p)
+    return size.getLength(), size.getFileCount(), store.getFileStatus(p).getModificationTime()
+
+
 def write_partition(df: DataFrame, root: str, date: str | dt.date) -> None:
     """Replace one date's partition with ``df`` (its batch column dropped)."""
     body = df.drop(BATCH_COL) if BATCH_COL in df.columns else df
@@ -89,9 +101,13 @@ def read_partitions(spark: SparkSession, root: str, dates, date_col: str = "scan
     return df.withColumnRenamed(BATCH_COL, date_col)
 
 
-def read_layer(spark: SparkSession, root: str) -> DataFrame:
-    """All batches of a layer, ``batch_ingest_date`` taken from the folders."""
-    return spark.read.option("basePath", root).parquet(root)
+def read_layer(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """All batches of a layer, ``batch_ingest_date`` taken from the folders.
+
+    With its ``schema``, no file needs to be opened first, and a layer without rows can be read too.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", root).parquet(root)
 
 
 def replace_snapshot(df: DataFrame, path: str) -> None:

@@ -3,13 +3,13 @@
 Each step ingests the files that have arrived into bronze (exactly once,
 through the streaming file sink), finds the batch dates that are complete
 (a later date has started in every entity, or the stream has ended), and
-merges the complete dates not merged yet onto the stored warehouse in one
+merges the complete dates not merged yet onto the published warehouse in one
 set-wise step, which equals merging them one by one in ascending order.
 
-The warehouse is stored as a new version folder per step; a small progress
-marker, written last, names the version and the last merged date. A step
-that stops before the marker is rewritten is simply redone on restart, so
-no date is merged twice and none is lost.
+The result is published as a new version, which names the last merged date. A
+step that stops before that is simply redone on restart, so no date is merged
+twice and none is lost. With it comes what each date changed in the monthly
+revenue, so the figures can be read as of every date.
 """
 
 from __future__ import annotations
@@ -21,29 +21,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.plans import analytics as A
 from emporia.plans.layers import Layers
-from emporia.plans.warehouse import Warehouse, build_warehouse, fact_with_keys
+from emporia.plans.published import last_before, load, publish, versions
+from emporia.plans.warehouse import Warehouse, build_warehouse
 from emporia.schemas import BATCH_COL, ENTITIES, ENTITY_ORDER
 from emporia.streaming.bronze import ingest_stream
-
-KEYED = ["dim_location", "dim_customer", "dim_seller", "dim_product"]
-TABLES = ["dim_location", "dim_time", "dim_product", "dim_customer", "dim_seller", "fact_order"]
-
-
-def save_state(wh: Warehouse, folder: str) -> None:
-    for name in TABLES:
-        wh.tables[name].write.mode("overwrite").parquet(os.path.join(folder, name))
-    for name in KEYED:
-        wh.keys[name].write.mode("overwrite").parquet(os.path.join(folder, f"keys_{name}"))
-    wh.acceptance.write.mode("overwrite").parquet(os.path.join(folder, "acceptance"))
-
-
-def load_state(spark: SparkSession, folder: str) -> Warehouse:
-    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in TABLES}
-    keys = {name: spark.read.parquet(os.path.join(folder, f"keys_{name}")) for name in KEYED}
-    acc = spark.read.parquet(os.path.join(folder, "acceptance"))
-    return Warehouse(tables=tables, acceptance=acc, keys=keys, resolved=tables["fact_order"])
+from emporia.streaming.revenue import ADDED, monthly_revenue_after, revenue_changes
 
 
 class StreamMerge:
@@ -58,14 +41,6 @@ class StreamMerge:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def progress(self) -> tuple[int, dt.date | None]:
-        try:
-            text = self.spark.read.text(self._path("state", "_progress")).collect()[0][0]
-        except AnalysisException:
-            return 0, None
-        version, last = text.split(",")
-        return int(version), (dt.date.fromisoformat(last) if last else None)
-
     def _bronze(self, entity: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._path("bronze", entity))
@@ -111,31 +86,25 @@ class StreamMerge:
     def step(self, final: bool = False) -> list[dt.date]:
         """Ingest what has arrived and merge the newly complete dates."""
         self.ingest()
-        version, last = self.progress()
+        version = last_before(self.spark, self._path("state"))
         bound = None if final else self.complete_bound()
         if not final and bound is None:
             return []
-        layers = Layers(self.spark, self.root, reader=self._reader(last, bound))
+        layers = Layers(self.spark, self.root, reader=self._reader(version and version.through, bound))
         dates = sorted(r[0] for r in layers.batches.collect())
         if not dates:
             return []
-        prior = load_state(self.spark, self._path("state", f"v{version}")) if version else None
+        prior = version and load(self.spark, version)
         wh = build_warehouse(layers.gold, prior)
-        folder = self._path("state", f"v{version + 1}")
-        save_state(wh, folder)
-        marker = f"{version + 1},{dates[-1].isoformat()}"
-        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("overwrite").text(self._path("state", "_progress"))
-        self._publish_views(load_state(self.spark, folder))
+        publish(wh, self._path("state"), dates[-1], version, also={"revenue_changes": revenue_changes(wh, prior)})
         return dates
 
-    def _publish_views(self, wh: Warehouse) -> None:
-        tables = dict(wh.tables)
-        tables["fact_order"] = fact_with_keys(wh)
-        A.monthly_revenue(tables).write.mode("overwrite").parquet(self._path("views", "monthly_revenue"))
-
     def current(self) -> Warehouse | None:
-        version, _ = self.progress()
-        return load_state(self.spark, self._path("state", f"v{version}")) if version else None
-
-    def monthly_revenue(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("views", "monthly_revenue")).orderBy("year", "month")
+        version = last_before(self.spark, self._path("state"))
+        return version and load(self.spark, version)
+
+    def monthly_revenue(self, day: dt.date | None = None) -> DataFrame:
+        """Delivered revenue per purchase month, as it was after ``day`` was merged (default: now)."""
+        merged = [v.path("revenue_changes") for v in versions(self.spark, self._path("state"))]
+        changes = self.spark.read.schema(ADDED).parquet(*merged) if merged else self.spark.createDataFrame([], ADDED)
+        return monthly_revenue_after(changes, day)

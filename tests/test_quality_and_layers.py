@@ -87,16 +87,3 @@ def test_csv_batches_keep_quoted_line_breaks(spark, scratch):
     got = {r.review_id: r.review_comment_message for r in rows}
     assert got == {"r1": 'line one\r\nline "two"', "r2": None}
     assert rows[0].batch_ingest_date == dt.date(2024, 1, 5)
-
-
-def test_warehouse_tables_are_created_once(spark, scratch):
-    from emporia.plans.loading import WAREHOUSE_SCHEMAS, create_warehouse_tables
-
-    names = create_warehouse_tables(spark, os.path.join(scratch, "wh"), database="default")
-    again = create_warehouse_tables(spark, os.path.join(scratch, "wh"), database="default")
-    assert names == again and len(names) == 6
-    for name in WAREHOUSE_SCHEMAS:
-        assert spark.table(f"default.{name}").count() == 0
-    assert "order_item_sk" in spark.table("default.fact_order").columns
-    for name in WAREHOUSE_SCHEMAS:
-        spark.sql(f"DROP TABLE default.{name}")

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.plans.layers import Layers
@@ -76,27 +77,67 @@ def test_replay_matches_sequential_loads(spark, sf_small, scratch):
     assert fact_with_ids(wh).count() == got.count()
 
 
-def test_distributed_ranks_and_daily_load_agree(spark, sf_small, scratch):
+def same(a, b, table):
+    cols = [c for c in a.columns if c != "created_at"]
+    a, b = a.select(*cols), b.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_daily_load_agrees_with_the_replay(spark, sf_small, scratch):
     from emporia.plans.stages import load_date, warehouse_tables
-    from emporia.plans.warehouse import build_warehouse
 
     dates, _, _ = _write_subset(spark, sf_small, scratch)
     layers = Layers(spark, scratch)
-    small = layers.warehouse
-    # Force the range-partitioned, checkpointed rank used on large inputs.
-    big = build_warehouse(layers.gold)
-    for table in ["dim_location", "dim_customer", "dim_seller", "dim_product", "fact_order"]:
-        cols = [c for c in small.tables[table].columns if c != "created_at"]
-        a, b = small.tables[table].select(*cols), big.tables[table].select(*cols)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
-
-    # Loading the last date onto the replay of the earlier ones gives the replay.
-    result = load_date(layers, dates[-1])
-    full = warehouse_tables(small)
-    for table, df in result.tables.items():
-        cols = [c for c in df.columns if c != "created_at"]
-        a, b = df.select(*cols), full[table].select(*cols)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    full = warehouse_tables(layers.warehouse)
+    for table, df in load_date(layers, dates[-1]).tables.items():
+        same(df, full[table], table)
+
+
+def test_stopped_replay_goes_on_from_the_last_published_date(spark, sf_small, scratch, monkeypatch):
+    """Merges rewrite only the months that they touch; named tables and views follow each version."""
+    from emporia.plans import published as P
+    from emporia.plans import stages as S
+
+    raw, root = os.path.join(scratch, "raw"), os.path.join(scratch, "warehouse")
+    dates, _, _ = _write_subset(spark, sf_small, raw)
+    # Orders of the first six dates get an earlier month, and none of them comes again later.
+    orders, early = spark.read.parquet(f"{raw}/shop_order.parquet"), F.col("ingestion_date") <= dates[5]
+    moved = orders.where(early).withColumn("order_purchase_timestamp", F.lit("2022-11-05 10:00:00"))
+    moved.unionByName(orders.where(~early).join(moved, "order_id", "left_anti")).write.parquet(f"{scratch}/orders")
+    spark.read.parquet(f"{scratch}/orders").write.mode("overwrite").parquet(f"{raw}/shop_order.parquet")
+    write, done = S.publish, []
+
+    def stops_after_two(*args):
+        if len(done) == 2:
+            raise KeyboardInterrupt
+        done.append(write(*args))
+        return done[-1]
+
+    monkeypatch.setattr(S, "publish", stops_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        S.replay(spark, raw, root, every=3)
+    assert [v.through for v in P.versions(spark, root)] == [dates[2], dates[5]]
+    spark.sql("CREATE DATABASE IF NOT EXISTS replayed")
+    S.refresh_views(spark, done[1], "replayed")
+    spark.sql("CREATE OR REPLACE VIEW replayed.latest_day AS SELECT max(order_date_key) AS day, count(*) AS n FROM replayed.fact_order")
+    before = spark.table("replayed.latest_day").first()
+
+    monkeypatch.setattr(S, "publish", write)
+    last = S.replay(spark, raw, root, every=3)
+    assert last.through == dates[-1]
+    assert (done[1].months, last.months) == ([202211], [202211, 202301]) and last.path(P.FACT, 202211) == done[1].path(P.FACT, 202211)
+    assert S.replay(spark, raw, root).number == last.number
+    full = Layers(spark, raw).warehouse
+    for table, df in S.warehouse_tables(full).items():
+        same(df, S.warehouse_tables(P.load(spark, last))[table], table)
+
+    P.show(spark, last, "replayed")
+    after = spark.table("replayed.latest_day").first()
+    assert after.n == full.tables["fact_order"].count() > before.n
+    assert spark.table("replayed.monthly_revenue").agg(F.sum("total_orders")).first()[0] == full.tables["fact_order"].where("order_status = 'delivered'").select("order_id").distinct().count()
+    # More rows for a day that is loaded already: nothing of the old warehouse is used.
+    spark.read.parquet(f"{raw}/shop_geolocation.parquet").where(F.col("ingestion_date") == dates[0]).limit(1).write.mode("append").parquet(f"{raw}/shop_geolocation.parquet")
+    assert S.replay(spark, raw, root).number > last.number
 
 
 def test_merging_onto_prior_warehouse_equals_full_replay(spark, sf_small, scratch):
@@ -127,35 +168,22 @@ def test_merging_onto_prior_warehouse_equals_full_replay(spark, sf_small, scratc
 
 
 def test_daily_runs_build_on_the_published_warehouse(spark, sf_small, scratch):
-    from emporia.plans.stages import daily_run, published_dates, read_published, warehouse_tables
-
-    dates, _, _ = _write_subset(spark, sf_small, os.path.join(scratch, "raw"))
-    raw = os.path.join(scratch, "raw")
-    root = os.path.join(scratch, "run")
-    first = daily_run(spark, raw, root, dates[-2], floor=0).collect()
-    second = daily_run(spark, raw, root, dates[-1], floor=0).collect()
-    again = daily_run(spark, raw, root, dates[-1], floor=0).collect()
-    assert [tuple(r) for r in second] == [tuple(r) for r in again]
-    assert first[0].published and second[0].published, [tuple(r) for r in first + second if not r.passed]
-    assert published_dates(spark, os.path.join(root, "warehouse"))[-2:] == dates[-2:]
-    full = warehouse_tables(Layers(spark, raw).warehouse)
-    got = read_published(spark, os.path.join(root, "warehouse"))
-    for table in full:
-        cols = [c for c in full[table].columns if c != "created_at"]
-        a, b = full[table].select(*cols), got[table].select(*cols)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
-
+    """A skipped day is merged first, and a day that is run again with corrected rows reaches the newest version."""
+    from emporia.plans.published import latest, load
+    from emporia.plans.stages import daily_run, warehouse_tables
 
-def test_daily_run_merges_skipped_dates_and_keeps_the_newest_version(spark, sf_small, scratch):
-    from emporia.plans.stages import daily_run, published_dates, read_published, warehouse_tables
-
-    dates, _, _ = _write_subset(spark, sf_small, os.path.join(scratch, "raw"))
     raw, root = os.path.join(scratch, "raw"), os.path.join(scratch, "run")
-    for date in (dates[-4], dates[-1], dates[-4]):
+    dates, _, _ = _write_subset(spark, sf_small, raw)
+    for date in (dates[-4], dates[-1]):
         assert daily_run(spark, raw, root, date, floor=0).first().published
-    assert published_dates(spark, os.path.join(root, "warehouse")) == [dates[-4], dates[-1]]
-    full, got = warehouse_tables(Layers(spark, raw).warehouse), read_published(spark, os.path.join(root, "warehouse"))
-    for table in full:
-        cols = [c for c in full[table].columns if c != "created_at"]
-        a, b = full[table].select(*cols), got[table].select(*cols)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    prices = spark.read.parquet(f"{raw}/shop_order_item.parquet")
+    corrected = prices.withColumn("price", F.when(F.col("ingestion_date") == dates[-4], F.lit("7.77")).otherwise(F.col("price")))
+    corrected.write.parquet(f"{scratch}/corrected")
+    spark.read.parquet(f"{scratch}/corrected").write.mode("overwrite").parquet(f"{raw}/shop_order_item.parquet")
+    first = daily_run(spark, raw, root, dates[-4], floor=0).collect()
+    assert [tuple(r) for r in daily_run(spark, raw, root, dates[-4], floor=0).collect()] == [tuple(r) for r in first]
+    full, newest = warehouse_tables(Layers(spark, raw).warehouse), latest(spark, os.path.join(root, "warehouse"))
+    assert newest.through == dates[-1] and full["fact_order"].where("price = 7.77").count() > 0
+    for table, df in warehouse_tables(load(spark, newest)).items():
+        same(df, full[table], table)
+        same(spark.table(table), full[table], table)
