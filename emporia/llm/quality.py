@@ -27,6 +27,8 @@ from emporia.llm.words import BLANK_SEPARATED, find_words, hash_bytes, mix, piec
 
 SAMPLE_ROWS = 12_000
 BITS = 18
+#: Text whose features are held at once.
+BLOCK_BYTES = 1 << 20
 EPOCHS = 8
 BATCH = 64
 RATE = 3.0
@@ -109,7 +111,7 @@ def fit(own: Features, grades: np.ndarray, n_grades: int, epochs: int = EPOCHS)
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", BLOCK_BYTES):
         own = features(batch.column("text"))
         found = [own.found[a:b].tobytes() for a, b in zip(own.first[:-1], own.first[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("grade"), pa.array(own.repeats, pa.int32()), pa.array(found, pa.binary())], ["place", "grade", "repeats", "found"])
@@ -135,7 +137,7 @@ def fit_grades(docs: DataFrame, grades: DataFrame, n_grades: int, id: str = "doc
 
 
 def _score(batches: Iterator[pa.RecordBatch], column: str, model: OrdinalModel, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, column):
+    for batch in pieces(batches, column, BLOCK_BYTES):
         tails = model.tails(model.scores(features(batch.column(column))))
         columns = {name: batch.column(name) for name in batch.schema.names} | {"expected_grade": pa.array(tails.sum(axis=1)), "tail_probability": pa.array(tails[:, -1])}
         yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in schema], schema=schema)

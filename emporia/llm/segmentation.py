@@ -31,7 +31,7 @@ from emporia.llm.words import mix, pieces
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 16
 #: Pieces that are decoded at once, and rows of lattices that are copied at once.
 DECODED, ROWS = 1 << 15, 1 << 14
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
