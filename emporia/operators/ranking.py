@@ -1,4 +1,4 @@
-"""Global ranks and exact quantile tiles without a single-partition window.
+"""Global ranks without a single-partition window.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one task. A
 global rank is instead built from a range-partitioned, sorted copy that is
@@ -63,14 +63,3 @@ def global_rank(
     )
     ranked = tagged.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(rank_col, F.col("_off") + F.col("_pos") + 1).drop("_mid", "_pid", "_pos", "_off")
-
-
-def ntile_of_rank(rank0: Column, n: Column, tiles: int) -> Column:
-    """Tile of a zero-based rank among ``n`` rows, as SQL ``NTILE(tiles)``.
-
-    The first ``n mod tiles`` tiles hold one row more than the others.
-    """
-    q = F.floor(n / tiles)
-    r = n - q * tiles
-    big = r * (q + 1)
-    return F.when(rank0 < big, F.floor(rank0 / (q + 1)) + 1).otherwise(r + F.floor((rank0 - big) / q) + 1).cast("int")

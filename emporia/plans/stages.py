@@ -27,7 +27,7 @@ from emporia.plans.profile import cast_reject_report, lineage_stamp
 from emporia.plans.published import Version, last_before, load, publish, replace_views, show, versions
 from emporia.plans.silver import cast_rejects, conform
 from emporia.plans.warehouse import GoldBatches, build_warehouse, fact_with_keys
-from emporia.schemas import BATCH_COL, ENTITIES, ENTITY_ORDER, RAW_BATCH_COL, WAREHOUSE_TABLES, resolve_entities
+from emporia.schemas import BATCH_COL, ENTITIES, ENTITY_ORDER, WAREHOUSE_TABLES, resolve_entities
 from emporia.session import materialize, stored
 from emporia.sources.csv import read_csv_batches
 from emporia.sources.layers import dates_of, exists, read_layer, replace_snapshot, validate_date, write_batches
