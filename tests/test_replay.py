@@ -93,6 +93,15 @@ def test_daily_load_agrees_with_the_replay(spark, sf_small, scratch):
         same(df, full[table], table)
 
 
+def _copy_orders(spark, raw, until, day, bought, copy_bought, price=None):
+    """Keep the orders sent up to ``until``, with another purchase time, and send copies of them on ``day``."""
+    for table, column, first, second in (("shop_order", "order_purchase_timestamp", bought, copy_bought), ("shop_order_item", "price", None, price)):
+        rows = spark.read.parquet(f"{raw}/{table}.parquet").where(F.col("ingestion_date") <= until)
+        own = rows.withColumn(column, F.coalesce(F.lit(first), column))
+        copies = rows.withColumns({column: F.coalesce(F.lit(second), column), "order_id": F.concat("order_id", F.lit("x")), "ingestion_date": F.lit(day)})
+        materialize(own.unionByName(copies)).write.mode("overwrite").parquet(f"{raw}/{table}.parquet")
+
+
 def test_stopped_replay_goes_on_from_the_last_published_date(spark, sf_small, scratch, monkeypatch):
     """Merges rewrite only the months that they touch; named tables and views follow each version."""
     from emporia.plans import published as P
@@ -100,11 +109,8 @@ def test_stopped_replay_goes_on_from_the_last_published_date(spark, sf_small, sc
 
     raw, root = os.path.join(scratch, "raw"), os.path.join(scratch, "warehouse")
     dates, _, _ = _write_subset(spark, sf_small, raw)
-    # Orders of the first six dates get an earlier month, and none of them comes again later.
-    orders, early = spark.read.parquet(f"{raw}/shop_order.parquet"), F.col("ingestion_date") <= dates[5]
-    moved = orders.where(early).withColumn("order_purchase_timestamp", F.lit("2022-11-05 10:00:00"))
-    moved.unionByName(orders.where(~early).join(moved, "order_id", "left_anti")).write.parquet(f"{scratch}/orders")
-    spark.read.parquet(f"{scratch}/orders").write.mode("overwrite").parquet(f"{raw}/shop_order.parquet")
+    # Orders of the first six dates get an earlier month. On the last date, copies of them under new ids are bought.
+    _copy_orders(spark, raw, dates[5], dates[-1], "2022-11-05 10:00:00", "2023-01-15 10:00:00")
     write, done = S.publish, []
 
     def stops_after_two(*args):
@@ -176,10 +182,8 @@ def test_daily_runs_build_on_the_published_warehouse(spark, sf_small, scratch):
     dates, _, _ = _write_subset(spark, sf_small, raw)
     for date in (dates[-4], dates[-1]):
         assert daily_run(spark, raw, root, date, floor=0).first().published
-    prices = spark.read.parquet(f"{raw}/shop_order_item.parquet")
-    corrected = prices.withColumn("price", F.when(F.col("ingestion_date") == dates[-4], F.lit("7.77")).otherwise(F.col("price")))
-    corrected.write.parquet(f"{scratch}/corrected")
-    spark.read.parquet(f"{scratch}/corrected").write.mode("overwrite").parquet(f"{raw}/shop_order_item.parquet")
+    # Orders that were forgotten on the earlier day come late, after the later one was published.
+    _copy_orders(spark, raw, dates[-1], dates[-4], None, None, price="7.77")
     first = daily_run(spark, raw, root, dates[-4], floor=0).collect()
     assert [tuple(r) for r in daily_run(spark, raw, root, dates[-4], floor=0).collect()] == [tuple(r) for r in first]
     full, newest = warehouse_tables(Layers(spark, raw).warehouse), latest(spark, os.path.join(root, "warehouse"))
