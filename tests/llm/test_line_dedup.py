@@ -2,6 +2,7 @@
 
 import random
 
+from emporia.llm import line_dedup
 from emporia.llm.line_dedup import PADDING, find_repeated_lines, line_groups, remove_repeated_lines
 
 
@@ -55,3 +56,19 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_lines, len(r.repeated_lines)) for r in find_repeated_lines(docs).collect())
     assert got == [(0, 1, 0), (1, 1, 1), (1, 2, 1), (1, 2, 1)]
     assert find_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_each_line_is_hashed_once(spark, tmp_path, monkeypatch):
+    log, hashed = str(tmp_path / "lines"), line_dedup._bands
+
+    def counted(batches):
+        for batch in batches:
+            with open(log, "a") as out:
+                out.write("".join(f"{line}\n" for line in batch.column("line").to_pylist()))
+            yield from hashed(iter([batch]))
+
+    monkeypatch.setattr(line_dedup, "_bands", counted)
+    lines = spark.createDataFrame([(i, f"a line that is the same but for its number {i}" + PADDING) for i in range(50)], "line long, text string")
+    assert line_groups(lines).select("component").distinct().count() == 1
+    with open(log) as found:
+        assert sorted(map(int, found)) == list(range(50))
