@@ -25,6 +25,18 @@ def _order_fields(order: Sequence[str | Column], prefix: str) -> list[Column]:
     return fields
 
 
+def first_row(columns: Sequence[str], order: Sequence[str | Column]) -> Column:
+    """Aggregate: a struct of ``columns`` from the row that sorts first by ``order``.
+
+    Ascending, NULLs last; ties are broken by the columns. Those that are in
+    ``order`` are carried only once, as rows are sorted and shuffled with it.
+    """
+    place = {c: f"_ov{i}" for i, c in enumerate(order) if isinstance(c, str)}
+    rest = {c: f"_r{i}" for i, c in enumerate(columns) if c not in place}
+    picked = F.min(F.struct(*_order_fields(order, "_o"), *[F.col(f"`{c}`").alias(name) for c, name in rest.items()]))
+    return F.struct(*[picked[(place | rest)[c]].alias(c) for c in columns])
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order``.
 
@@ -33,11 +45,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     group, as in ``GROUP BY``.
     """
     rest = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(f"`{c}`").alias(c) for c in rest])
-    picked = df.groupBy(*keys).agg(
-        F.min(F.struct(*_order_fields(order, "_o"), payload.alias("_row"))).alias("_pick")
-    )
-    return picked.select(*keys, *[F.col(f"_pick._row.`{c}`").alias(c) for c in rest]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(first_row(rest, order).alias("_pick"))
+    return picked.select(*keys, *[F.col(f"_pick.`{c}`").alias(c) for c in rest]).select(*df.columns)
 
 
 def first_by(value: Column, order: Sequence[str | Column], name: str) -> Column:

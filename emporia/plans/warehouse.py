@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.numeric import nan_to_null
-from emporia.operators.dedupe import keep_first
+from emporia.operators.dedupe import first_row, keep_first
 from emporia.operators.ranking import global_rank
 from emporia.schemas import (
     BATCH_COL,
@@ -439,31 +439,32 @@ FROZEN_NATURAL = ["customer_id", "product_id", "seller_id"]
 UPDATABLE_NATURAL = ["customer_zip_code_prefix", "seller_zip_code_prefix"]
 
 
-def merged_fact(deduped: DataFrame) -> DataFrame:
+def merged_fact(resolved: DataFrame) -> DataFrame:
     """Per item: frozen columns of its first accepted batch, updatable
     measures of its latest one. Natural ids ride along for reporting. Items
-    that had a surrogate key keep it."""
-    frozen = F.struct(*FACT_FROZEN, *FROZEN_NATURAL)
-    latest = F.struct(
-        *FACT_UPDATABLE,
-        F.when(F.col("customer_location_key").isNotNull(), F.col("customer_zip_code_prefix")).alias("customer_zip_code_prefix"),
-        F.when(F.col("seller_location_key").isNotNull(), F.col("seller_zip_code_prefix")).alias("seller_zip_code_prefix"),
-    )
-    agg = deduped.groupBy("order_id", "order_item_id").agg(
+    that had a surrogate key keep it.
+
+    Of an item's rows in one batch, the one that ``dedupe`` keeps counts, so
+    the rows needn't be de-duplicated before: all happens in one shuffle, and
+    rows of one item that are already together are combined before it.
+    """
+    agg = resolved.groupBy("order_id", "order_item_id").agg(
         F.min(B).alias("_first"),
-        F.min_by(frozen, F.col(B)).alias("_f"),
-        F.max_by(latest, F.col(B)).alias("_l"),
-        F.min_by(F.col("created_at"), F.col(B)).alias("created_at"),
+        first_row([*FACT_FROZEN, *FROZEN_NATURAL, "created_at"], [B, *DEDUPE_ORDER]).alias("_f"),
+        first_row([*FACT_UPDATABLE, *UPDATABLE_NATURAL], [-F.unix_date(B), *DEDUPE_ORDER]).alias("_l"),
         F.max("order_item_sk").alias("order_item_sk"),
     )
+    known_zip = lambda side: F.when(F.col(f"_l.{side}_location_key").isNotNull(), F.col(f"_l.{side}_zip_code_prefix")).alias(f"{side}_zip_code_prefix")
     return agg.select(
         "order_id",
         "order_item_id",
         "order_item_sk",
         "_first",
-        "created_at",
+        "_f.created_at",
         *[F.col(f"_f.{c}").alias(c) for c in FACT_FROZEN + FROZEN_NATURAL],
-        *[F.col(f"_l.{c}").alias(c) for c in FACT_UPDATABLE + UPDATABLE_NATURAL],
+        *[F.col(f"_l.{c}").alias(c) for c in FACT_UPDATABLE],
+        known_zip("customer"),
+        known_zip("seller"),
     )
 
 
@@ -491,13 +492,13 @@ def build_warehouse(gold: GoldBatches, prior: Warehouse | None = None) -> Wareho
         if key_name:
             keys[table] = assign_keys(presence(gold, table), accepted, key_name, prior_keys)
         tables[table] = merged_dimension(gold, table, accepted, keys.get(table), prior.tables[table] if prior else None)
-    deduped = dedupe(resolve_accepted(gold, accepted, keys)).withColumns({"created_at": F.current_timestamp(), "order_item_sk": F.lit(None).cast("long")})
+    resolved = resolve_accepted(gold, accepted, keys).withColumns({"created_at": F.current_timestamp(), "order_item_sk": F.lit(None).cast("long")})
     if prior is None:
-        fact = global_rank(merged_fact(deduped).drop("order_item_sk"), FACT_ORDER, rank_col="order_item_sk")
-        tables["fact_order"] = materialize(fact.withColumn(MONTH, _month()))
-        return Warehouse(tables, acc, keys, violations, loaded=deduped)
+        fact = global_rank(merged_fact(resolved).drop("order_item_sk"), FACT_ORDER, rank_col="order_item_sk")
+        tables["fact_order"] = fact.withColumn(MONTH, _month())
+        return Warehouse(tables, acc, keys, violations, loaded=dedupe(resolved))
 
-    deduped, old = materialize(deduped), prior.tables["fact_order"]
+    deduped, old = materialize(dedupe(resolved)), prior.tables["fact_order"]
     months = touched_months(deduped, old)
     kept = ["order_id", "order_item_id", "order_item_sk", *FACT_FROZEN, *FROZEN_NATURAL, *FACT_UPDATABLE, *UPDATABLE_NATURAL, "created_at"]
     merged = materialize(merged_fact(deduped.unionByName(old.where(F.col(MONTH).isin(months)).select(*kept, F.col("_first").alias(B)), allowMissingColumns=True)))
