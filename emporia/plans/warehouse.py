@@ -42,7 +42,7 @@ from emporia.schemas import (
     LENGTH_LIMITS,
     NOT_NULL,
 )
-from emporia.session import materialize
+from emporia.session import materialize, stored
 
 B = BATCH_COL
 
@@ -255,13 +255,15 @@ def _first_accepted(pres: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _candidate_presence(cands: DataFrame, gold: GoldBatches, prior: Warehouse | None) -> dict[str, tuple]:
     """Per required id column: (presence of candidate ids in the new batches,
-    candidate ids already in the prior warehouse with their first batch)."""
+    candidate ids already in the prior warehouse with their first batch).
+
+    Both are stored, as every round of the acceptance search reads them."""
     out = {}
     for id_col, table, _, required in FACT_LOOKUPS:
         if not required:
             continue
-        ids = cands.select(F.col(id_col).alias("_id")).distinct()
-        pres = presence(gold, table).join(ids, "_id", "left_semi")
+        ids = stored(cands.select(F.col(id_col).alias("_id")).distinct())
+        pres = stored(presence(gold, table).join(ids, "_id", "left_semi"))
         known = prior.keys[table].select("_id", "_first").join(ids, "_id", "left_semi") if prior else None
         out[id_col] = (pres, known)
     return out
@@ -314,9 +316,12 @@ def _fact_violations_given(
 
 
 def fact_candidates(gold: GoldBatches) -> DataFrame:
-    """All gold fact rows of items that have a potentially rule-breaking row."""
+    """All gold fact rows of items that have a potentially rule-breaking row.
+
+    The few items are stored first: their size is then known, and the fact is not shuffled to find them.
+    """
     fact = gold.fact_order
-    bad_items = (
+    bad_items = stored(
         fact.where(_potential_fact_violation())
         .select(F.col("order_id").alias("_oid"), F.col("order_item_id").alias("_iid"))
         .distinct()
