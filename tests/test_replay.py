@@ -98,6 +98,8 @@ def _copy_orders(spark, raw, until, day, bought, copy_bought, price=None):
     for table, column, first, second in (("shop_order", "order_purchase_timestamp", bought, copy_bought), ("shop_order_item", "price", None, price)):
         rows = spark.read.parquet(f"{raw}/{table}.parquet").where(F.col("ingestion_date") <= until)
         own = rows.withColumn(column, F.coalesce(F.lit(first), column))
+        if table == "shop_order_item":
+            rows = rows.where("order_item_id IS NOT NULL")  # the made-up rule breaker would get the copies' day rejected
         copies = rows.withColumns({column: F.coalesce(F.lit(second), column), "order_id": F.concat("order_id", F.lit("x")), "ingestion_date": F.lit(day)})
         materialize(own.unionByName(copies)).write.mode("overwrite").parquet(f"{raw}/{table}.parquet")
 
