@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
+from emporia.llm.fuse_filter import FuseFilter
 from emporia.llm.words import BLANK_SEPARATED, find_words, mix, pieces, run_hashes
 from emporia.session import materialize
 
@@ -33,6 +34,7 @@ BLOCK_BYTES = 4 << 20
 BUCKET_SHINGLES = 1_000_000
 #: So many of the shingles that repeat most within blocks of texts are known by their frequency; the order of all others is arbitrary but fixed.
 FREQUENT = 200_000
+FILTER_KEYS = 500_000
 
 _TOP = np.uint64(1 << 63)
 
@@ -163,15 +165,49 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _build(table: pa.Table) -> pa.Table:
+    built = FuseFilter.build(np.unique(table["key"].to_numpy().view(np.uint64)))
+    return pa.table({"bucket": table["bucket"][:1], "filter": pa.array([built.to_bytes()], pa.binary())})
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the rows of ``docs`` whose key (from ``id`` and ``tie``) is in ``wanted``, and of very few others.
+
+    A filter of about 18 bits a key picks them where they are read, so all other texts stay there. Rows repeated with the same key count once.
+    """
+    buckets = wanted.count() // FILTER_KEYS + 1
+    filters = wanted.withColumn("bucket", F.pmod("key", F.lit(buckets))).groupBy("bucket").applyInArrow(_build, "bucket long, filter binary").collect()
+    filters = docs.sparkSession.sparkContext.broadcast({r.bucket: FuseFilter.from_bytes(bytes(r.filter)) for r in filters})
+
+    @F.arrow_udf("boolean")
+    def is_wanted(keys: pa.Array) -> pa.Array:
+        keys = keys.to_numpy(zero_copy_only=False)
+        found, bucket = np.zeros(len(keys), bool), keys % buckets
+        for number, own in filters.value.items():
+            at = np.flatnonzero(bucket == number)
+            found[at] = own.has(keys[at].view(np.uint64))
+        return pa.array(found)
+
+    return docs.select(_text_key("id", "tie"), "text").where(is_wanted("key")).dropDuplicates(["key"])
+
+
+def _text_key(id: str, tie: str) -> Column:
+    return F.xxhash64(id, tie).alias("key")
+
+
 def _compare(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The similar ones of these pairs of sets, by the whole texts of one document each."""
     pairs = materialize(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     first = members.join(needed, "set").groupBy("set").agg(F.min(F.struct("id", "tie")).alias("first"))
-    texts = docs.join(first.hint("shuffle_hash"), docs.id.eqNullSafe(F.col("first.id")) & (docs.tie == F.col("first.tie")))
-    texts = texts.select("set", "text").dropDuplicates(["set"])
-    own = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-    own = own.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    first = materialize(first.select("set", _text_key("first.id", "first.tie")))
+    texts = texts_of(docs, first.select("key"))
+    own = pairs
+    for side in ("a", "b"):
+        own = own.join(first.select(F.col("set").alias(side), F.col("key").alias(f"key_{side}")), side)
+    for side in ("a", "b"):
+        own = own.join(texts.select(F.col("key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}")), f"key_{side}")
+    own = own.select("a", "b", "text_a", "text_b")
     return materialize(own.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"))
 
 

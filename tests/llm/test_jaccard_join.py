@@ -77,3 +77,21 @@ def test_components_of_chains_stars_and_loops(spark):
     nodes = {n for e in edges for n in e if e[0] != e[1]}
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == roots(nodes, [e for e in edges if e[0] != e[1]])
+
+
+def test_only_wanted_texts_are_looked_up(spark):
+    # Made-up rows: the last one comes twice, and one has no id.
+    rows = [(i, i % 97, f"text {i}") for i in range(2000)] + [(None, 7, "without id"), (1999, 1999 % 97, "text 1999")]
+    docs = spark.createDataFrame(rows, "id long, tie long, text string")
+    wanted = docs.where("id % 400 = 399 OR id IS NULL").select(jaccard_join._text_key("id", "tie")).distinct()
+    found = jaccard_join.texts_of(docs, wanted)
+    texts = [r.text for r in found.join(wanted, "key").collect()]
+    assert sorted(texts) == ["text 1199", "text 1599", "text 1999", "text 399", "text 799", "without id"]
+    assert found.count() <= len(texts) + 2
+
+
+def test_many_filters_find_the_same_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, i, f"text {i}") for i in range(500)], "id long, tie long, text string")
+    wanted = docs.where("id < 100").select(jaccard_join._text_key("id", "tie"))
+    monkeypatch.setattr(jaccard_join, "FILTER_KEYS", 30)
+    assert jaccard_join.texts_of(docs, wanted).join(wanted, "key").count() == 100
