@@ -215,7 +215,8 @@ def fact_order(
         "freight_value",
     )
     header = order_header(silver_order, silver_customer).where(F.col("customer_id").isNotNull())
-    payments = payment_rollup(silver_order_payment).where(F.col("order_id").isNotNull())
+    # Both levels of the rollup and the join find an order's payments where this one shuffle puts them.
+    payments = payment_rollup(silver_order_payment.where(F.col("order_id").isNotNull()).repartition(B, "order_id"))
     reviews = review_rollup(silver_order_review).where(F.col("order_id").isNotNull())
     sellers = silver_seller.where(F.col("seller_id").isNotNull()).select(B, "seller_id", "seller_zip_code_prefix")
     joined = (

@@ -30,6 +30,11 @@ def test_item_filters_are_pushed_to_the_scan(spark, sf_small):
     assert "shipping_limit_date" not in scan[0].split("ReadSchema")[-1]
 
 
+def test_payments_of_the_fact_are_shuffled_once(spark, sf_small):
+    shuffles = [line for line in _plan(jobs.fact_order(spark, sf_small)).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("payment_type" in line for line in shuffles)
+
+
 def test_large_rank_has_no_single_partition_window(spark):
     df = spark.range(1000).selectExpr("id % 7 AS g", "id AS v")
     lines = _plan(global_rank(df, ["g", "v"], rank_col="r")).splitlines()
