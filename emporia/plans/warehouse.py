@@ -597,8 +597,8 @@ def keys_at_batch(gold: GoldBatches, table: str, keys: DataFrame, acceptance_df:
     """
     key_name = keys_name(table)
     rejected = acceptance_df.where(~F.col("accepted")).select(B)
-    pres = presence(gold, table).join(F.broadcast(rejected), B, "left_semi")
-    k = keys.select("_id", "_first")
+    pres = stored(presence(gold, table).join(F.broadcast(rejected), B, "left_semi"))
+    k = keys.select("_id", "_first").join(pres.select("_id"), "_id", "left_semi")
     new = pres.join(k, "_id", "left").where(F.col("_first").isNull() | (F.col("_first") > F.col(B))).select("_id", B)
     # Keys existing before each rejected batch: counts per first batch, one
     # row per date, summed over earlier dates.
@@ -620,16 +620,22 @@ def keys_at_batch(gold: GoldBatches, table: str, keys: DataFrame, acceptance_df:
 def resolve_every_batch(gold: GoldBatches, wh: Warehouse) -> DataFrame:
     """Each batch's fact rows with the keys of the warehouse before it merged
     with the batch's own dimensions; rows with an unknown customer, product
-    or seller drop. Rejected batches get the keys their merge would give."""
+    or seller drop. Rejected batches get the keys their merge would give.
+
+    The keys of rejected batches are few next to the fact. They are stored, so
+    that their size is known and the fact isn't shuffled for them. Customers,
+    the largest dimension, come last, when the other ids needn't be moved.
+    """
     gold = gold.cleaned()
     rows = gold.fact_order
-    for id_col, table, key_name, required in FACT_LOOKUPS:
+    given = {table: stored(keys_at_batch(gold, table, wh.keys[table], wh.acceptance)) for table in wh.keys}
+    for id_col, table, key_name, required in FACT_LOOKUPS[1:] + FACT_LOOKUPS[:1]:
         k = wh.keys[table].select(
             F.col("_id").alias(f"_{key_name}_id"),
             F.col(keys_name(table)).alias(f"_{key_name}_k"),
             F.col("_first").alias(f"_{key_name}_f"),
         )
-        hyp = keys_at_batch(gold, table, wh.keys[table], wh.acceptance).select(
+        hyp = given[table].select(
             F.col("_id").alias(f"_{key_name}_hid"), F.col(B).alias(f"_{key_name}_hb"), F.col("_hkey").alias(f"_{key_name}_h")
         )
         rows = rows.join(k, rows[id_col] == k[f"_{key_name}_id"], "left")

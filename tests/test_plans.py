@@ -35,6 +35,11 @@ def test_payments_of_the_fact_are_shuffled_once(spark, sf_small):
     assert shuffles and not any("payment_type" in line for line in shuffles)
 
 
+def test_keys_of_rejected_batches_do_not_shuffle_the_fact(spark, sf_small):
+    joins = [line for line in _plan(jobs.resolve_fact_keys(spark, sf_small)).splitlines() if "Join" in line and "batch_ingest_date" in line]
+    assert joins and not any("SortMergeJoin" in line for line in joins)
+
+
 def test_large_rank_has_no_single_partition_window(spark):
     df = spark.range(1000).selectExpr("id % 7 AS g", "id AS v")
     lines = _plan(global_rank(df, ["g", "v"], rank_col="r")).splitlines()
