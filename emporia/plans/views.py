@@ -90,6 +90,8 @@ GROUP BY customer_unique_id
 # of tiles 2 to 5 is searched for: evenly chosen persons split each order into some
 # hundred ranges, the ranges are counted, and only those with a tile's first person are
 # ranked. Every person is then compared with these four. No step gathers all persons.
+# The bounds (three rows) and the ranges (some hundred) are sent to every task, whatever
+# size is estimated for them, so that persons aren't moved by score.
 CUSTOMER_RFM = f"""
 WITH persons AS (SELECT * FROM {{persons}}),
 placed AS (
@@ -105,7 +107,7 @@ ranges AS (
   GROUP BY score
 ),
 ranged AS (
-  SELECT p.score, place, coalesce(size(filter(bounds, b -> b < place)), 0) AS part
+  SELECT /*+ BROADCAST(r) */ p.score, place, coalesce(size(filter(bounds, b -> b < place)), 0) AS part
   FROM placed p LEFT JOIN ranges r ON p.score = r.score
 ),
 counted AS (
@@ -119,7 +121,7 @@ firsts AS (
 cuts AS (
   SELECT score, sort_array(collect_list(place)) AS places
   FROM (
-    SELECT r.score, place, ranks, before + row_number() OVER (PARTITION BY r.score, r.part ORDER BY place) AS place_number
+    SELECT /*+ BROADCAST(f) */ r.score, place, ranks, before + row_number() OVER (PARTITION BY r.score, r.part ORDER BY place) AS place_number
     FROM ranged r JOIN firsts f ON r.score = f.score AND r.part = f.part
     WHERE size(ranks) > 0)
   WHERE array_contains(ranks, place_number) GROUP BY score

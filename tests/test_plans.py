@@ -6,6 +6,7 @@ import os
 
 from emporia import jobs
 from emporia.operators.ranking import global_rank
+from emporia.plans.analytics import customer_rfm
 
 FORBIDDEN = ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -40,6 +41,18 @@ def test_keys_of_rejected_batches_do_not_shuffle_the_fact(spark, sf_small):
     assert joins and not any("SortMergeJoin" in line for line in joins)
 
 
+def test_scores_do_not_move_persons_by_score(spark):
+    persons = spark.range(50).selectExpr("string(id) customer_unique_id", "date_add(DATE'2024-01-01', int(id)) last_order_date", "id % 3 frequency", "decimal(id) monetary")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if everything were large
+    try:
+        rfm = customer_rfm(persons, "2024-06-30")
+        assert "SortMergeJoin" not in _plan(rfm)
+        assert [r[0] for r in rfm.groupBy("m_score").count().orderBy("m_score").select("count").collect()] == [10] * 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_large_rank_has_no_single_partition_window(spark):
     df = spark.range(1000).selectExpr("id % 7 AS g", "id AS v")
     lines = _plan(global_rank(df, ["g", "v"], rank_col="r")).splitlines()
