@@ -11,6 +11,10 @@ with the same classes the first stays. The classes left are linked in two passes
    from different groups that pass the length and positional filters are
    compared. Nothing is lost: pairs within a group can't change it.
 
+Copies with many edits may each be unlike the pivot and yet hang together. While
+that would leave far more pairs than listings, classes are first compared with
+other pivots, drawn for each shingle.
+
 Each pair is compared once per pass, on its whole texts.
 """
 
@@ -35,6 +39,10 @@ BUCKET_SHINGLES = 1_000_000
 #: So many of the shingles that repeat most within blocks of texts are known by their frequency; the order of all others is arbitrary but fixed.
 FREQUENT = 200_000
 FILTER_KEYS = 500_000
+#: Ranges of hashes in which the shingles of a set are counted.
+RANGES = 128
+#: With more possible pairs than this for each listing, other pivots are tried before all pairs are compared.
+PAIRS_A_LISTING = 5
 
 _TOP = np.uint64(1 << 63)
 
@@ -86,10 +94,26 @@ def _set_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
+def _sketches(keys: np.ndarray, first: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall in each of ``RANGES`` ranges of their hashes, up to 255."""
+    rows = len(first) - 1
+    cells = np.repeat(np.arange(rows), np.diff(first)) * RANGES + (mix(keys) % np.uint64(RANGES)).astype(np.int64)
+    counts = np.minimum(np.bincount(cells, minlength=rows * RANGES), 255).astype(np.uint8)
+    return pa.array([x.tobytes() for x in counts.reshape(rows, RANGES)], pa.binary())
+
+
+def _able(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that can be similar: sets differ by at least as many shingles as the counts of their ranges do."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16) for c in ("sketch_a", "sketch_b"))
+        apart, sizes = np.abs(a - b).sum(axis=1, dtype=np.int64), batch.column("sizes").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array(100 * (sizes - apart) >= percent * (sizes + apart)))
+
+
 def _classes(batches: Iterator[pa.RecordBatch], frequencies: Frequencies) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", BLOCK_BYTES):
         keys, first = shingle_sets(batch.column("text"), frequencies)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tie"), pa.array(np.diff(first)), pa.array(_set_keys(keys, first))], ["id", "tie", "n", "set"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tie"), pa.array(np.diff(first)), pa.array(_set_keys(keys, first)), _sketches(keys, first)], ["id", "tie", "n", "set", "sketch"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +220,12 @@ def _text_key(id: str, tie: str) -> Column:
 
 
 def _compare(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The similar ones of these pairs of sets, by the whole texts of one document each."""
-    pairs = materialize(pairs)
+    """The similar ones of these pairs of sets, by the whole texts of one document each. Texts are read only for pairs whose sketches allow it."""
+    sets = members.groupBy("set").agg(F.first("sketch").alias("sketch"), F.first("n").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+    pairs = materialize(pairs.mapInArrow(lambda batches: _able(batches, percent), "a long, b long"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     first = members.join(needed, "set").groupBy("set").agg(F.min(F.struct("id", "tie")).alias("first"))
     first = materialize(first.select("set", _text_key("first.id", "first.tie")))
@@ -211,6 +239,15 @@ def _compare(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     return materialize(own.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"))
 
 
+def _open(listed: DataFrame, groups: DataFrame) -> tuple[DataFrame, float]:
+    """The listings under shingles whose classes are in different groups, with these groups, and the pairs from different groups for each listing."""
+    placed = listed.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
+    placed = materialize(placed.join(open_, "shingle"))
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n")).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    return placed, sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2 / F.sum("n")).first()[0] or 0.0
+
+
 def _near_sizes(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
@@ -233,7 +270,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     repeated = own.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     repeated = repeated.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
     frequencies = spark.sparkContext.broadcast(Frequencies(np.array([r.shingle for r in reversed(repeated)], np.int64).view(np.uint64)))
-    members = materialize(own.mapInArrow(lambda batches: _classes(batches, frequencies.value), f"id {kind}, tie long, n long, set long"))
+    members = materialize(own.mapInArrow(lambda batches: _classes(batches, frequencies.value), f"id {kind}, tie long, n long, set long, sketch binary"))
     buckets = (members.agg(F.sum("n")).first()[0] or 0) // BUCKET_SHINGLES + 1
     listed = own.select("text").mapInArrow(lambda batches: _list_prefixes(batches, frequencies.value, percent, buckets), "bucket int, n int, packed binary")
     listed = materialize(listed.groupBy("bucket").applyInArrow(_shared, "shingle long, set long, n int, place int"))
@@ -244,9 +281,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     links = _compare(pairs.select(F.col("pivot.set").alias("a"), F.col("set").alias("b")).distinct(), own, members, percent)
     groups = connected_components(links)
 
-    placed = listed.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    placed = materialize(placed.join(open_, "shingle"))
+    placed, possible, before, draw = *_open(listed, groups), None, 0
+    # Each further draw must halve the pairs that are left, so there are few.
+    while possible > PAIRS_A_LISTING and (before is None or 2 * possible * placed.count() < before):
+        before, draw = possible * placed.count(), draw + 1
+        pivots = placed.groupBy("shingle").agg(F.min_by(F.struct("set", "n", "component"), F.xxhash64("set", "shingle", F.lit(draw))).alias("pivot"))
+        pairs = placed.join(pivots, "shingle").where((F.col("component") != F.col("pivot.component")) & _near_sizes(F.col("n"), F.col("pivot.n"), percent))
+        pairs = pairs.select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct()
+        links = links.unionByName(_compare(pairs, own, members, percent))
+        groups = connected_components(links)
+        placed, possible = _open(listed, groups)
     a, b = placed.alias("a"), placed.alias("b")
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
     able = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed

@@ -95,3 +95,32 @@ def test_many_filters_find_the_same_texts(spark, monkeypatch):
     wanted = docs.where("id < 100").select(jaccard_join._text_key("id", "tie"))
     monkeypatch.setattr(jaccard_join, "FILTER_KEYS", 30)
     assert jaccard_join.texts_of(docs, wanted).join(wanted, "key").count() == 100
+
+
+def test_copies_with_many_edits_are_mostly_told_apart_without_their_texts(spark, monkeypatch):
+    rng, compared = random.Random(5), []
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for number in range(60):
+        own = list(base)
+        for at in rng.sample(range(200), 4):
+            own[at] = f"x{number}"
+        texts.append((number, " ".join(own)))
+
+    def counted(df, store=jaccard_join.materialize):
+        df = store(df)
+        if df.columns == ["a", "b"]:
+            compared.append(df.count())
+        return df
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == expected(texts)
+    assert sum(compared) < 600  # of 1770 pairs
+
+
+def test_more_pivots_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PAIRS_A_LISTING", 0)
+    texts = list(enumerate(near_copies(random.Random(4))))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == expected(texts)
