@@ -33,11 +33,15 @@ def dim_location(silver_geolocation: DataFrame) -> DataFrame:
 
 
 def dim_customer(silver_customer: DataFrame) -> DataFrame:
-    """One account per batch and customer_id, first by person id then zip."""
+    """One account per batch and customer_id, first by person id then zip.
+
+    An account's rows of all batches are brought together, so that later steps
+    over the stored table combine them before their own shuffles.
+    """
     c = silver_customer.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix"), B
     )
-    return keep_first(c, [B, "customer_id"], ["customer_unique_id", "zip_code_prefix"]).select(
+    return keep_first(c.repartition("customer_id"), [B, "customer_id"], ["customer_unique_id", "zip_code_prefix"]).select(
         "customer_id", "customer_unique_id", "zip_code_prefix", B
     )
 
@@ -195,9 +199,10 @@ def fact_order(
     """Gold order-item fact of every batch.
 
     Invalid items (NULL ids, NULL or negative price or freight) are removed
-    before the joins. The three order-level joins share one partitioning on
-    (batch, order_id); the seller join follows on (batch, seller_id), where
-    adaptive execution splits the partitions of a very large seller.
+    before the joins. The seller join on (batch, seller_id) comes first, while
+    rows are narrow; adaptive execution splits the partitions of a very large
+    seller. The three order-level joins share one partitioning on (batch,
+    order_id).
     """
     items = silver_order_item.where(
         F.col("order_id").isNotNull()
@@ -220,9 +225,9 @@ def fact_order(
     reviews = review_rollup(silver_order_review).where(F.col("order_id").isNotNull())
     sellers = silver_seller.where(F.col("seller_id").isNotNull()).select(B, "seller_id", "seller_zip_code_prefix")
     joined = (
-        items.join(header, [B, "order_id"], "inner")
+        items.join(sellers, [B, "seller_id"], "left")
+        .join(header, [B, "order_id"], "inner")
         .join(payments, [B, "order_id"], "left")
         .join(reviews, [B, "order_id"], "left")
-        .join(sellers, [B, "seller_id"], "left")
     )
     return joined.select(*FACT_COLUMNS, B)

@@ -97,7 +97,9 @@ def publish(
         table.write.parquet(f"{root}/{folders[name, None]}")
     if prior is not None and wh.changes is not None:
         folders |= {key: folder for key, folder in prior.folders.items() if key[0] == FACT}
-    changes.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{root}/{FACT}/version={number}")
+    # A whole replay comes in the order of first loads, so each task already holds few months.
+    changes = changes if wh.changes is None else changes.hint("rebalance", MONTH)
+    changes.write.partitionBy(MONTH).parquet(f"{root}/{FACT}/version={number}")
     for (month,) in changes.select(MONTH).distinct().collect():
         folders[FACT, month] = f"{FACT}/version={number}/{MONTH}={month}"
     rows = [(number, through, covered_rows, name, month, folder) for (name, month), folder in folders.items()]

@@ -36,6 +36,11 @@ def test_payments_of_the_fact_are_shuffled_once(spark, sf_small):
     assert shuffles and not any("payment_type" in line for line in shuffles)
 
 
+def test_accounts_of_all_batches_are_brought_together(spark, sf_small):
+    shuffles = [line for line in _plan(jobs.dim_customer(spark, sf_small)).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "batch_ingest_date" not in shuffles[0]
+
+
 def test_keys_of_rejected_batches_do_not_shuffle_the_fact(spark, sf_small):
     joins = [line for line in _plan(jobs.resolve_fact_keys(spark, sf_small)).splitlines() if "Join" in line and "batch_ingest_date" in line]
     assert joins and not any("SortMergeJoin" in line for line in joins)
