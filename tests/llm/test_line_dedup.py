@@ -72,3 +72,24 @@ def test_each_line_is_hashed_once(spark, tmp_path, monkeypatch):
     assert line_groups(lines).select("component").distinct().count() == 1
     with open(log) as found:
         assert sorted(map(int, found)) == list(range(50))
+
+
+def test_texts_of_unlike_lines_are_not_compared(spark, tmp_path, monkeypatch):
+    log, compare = str(tmp_path / "pairs"), line_dedup._similar
+
+    def counted(batches, percent):
+        for batch in batches:
+            with open(log, "a") as out:
+                out.write("".join(f"{a} {b}\n" for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())))
+            yield from compare(iter([batch]), percent)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    rng = random.Random(3)
+    make = lambda size: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
+    shared = make(200)
+    lines = [(i, shared + make(150)) for i in range(60)]
+    lines += [(100, lines[0][1] + "!"), (101, make(90))]
+    groups = line_groups(spark.createDataFrame([(i, line + PADDING) for i, line in lines], "line long, text string"))
+    assert sorted((r.line, r.component) for r in groups.collect()) == [(0, 0), (100, 0)]
+    with open(log) as found:
+        assert set(found.read().splitlines()) == {"0 100"}
